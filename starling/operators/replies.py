@@ -53,13 +53,16 @@ def _parents(posts: DataFrame) -> DataFrame:
     )
 
 
-def reply_pairs(posts: DataFrame, quotes_only: bool = False, how: str = "inner") -> DataFrame:
+def reply_pairs(
+    posts: DataFrame, quotes_only: bool = False, how: str = "inner", parent_rows: DataFrame | None = None
+) -> DataFrame:
     """Each reply row beside each parent row with the same id.
 
     ``how='left'`` keeps replies without a parent, with NULL parent columns.
+    Parents are looked up in ``parent_rows`` (default: ``posts`` itself).
     """
     replies = _replies(posts, quotes_only)
-    parents = _parents(posts)
+    parents = _parents(posts if parent_rows is None else parent_rows)
     return replies.join(parents, replies["reply_to_status_id"] == parents["parent_status_id"], how)
 
 
@@ -99,9 +102,15 @@ def reply_latency(posts: DataFrame, quotes_only: bool = True) -> DataFrame:
     reply_delay (interval day to second, signed; NULL when a created_at is
     not a time) and tweet_number.
     """
-    pairs = reply_pairs(posts, quotes_only=quotes_only, how="inner")
+    return reply_latency_rows(posts, posts, quotes_only).drop("reply_to_status_id")
+
+
+def reply_latency_rows(reply_rows: DataFrame, parent_rows: DataFrame, quotes_only: bool = True) -> DataFrame:
+    """Latency rows keyed by reply_to_status_id, pairing replies with parent rows."""
+    pairs = reply_pairs(reply_rows, quotes_only=quotes_only, how="inner", parent_rows=parent_rows)
     pairs = with_reply_ordinal(pairs)
     return pairs.select(
+        "reply_to_status_id",
         file_date("reply_export_file").alias("reply_date"),
         "reply_user_id",
         F.col("reply_to_user_id").alias("original_user_id"),

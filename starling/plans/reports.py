@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.operators import activity, approx, compaction, graph, handles, hashtags, landing, quality, replies, timeline
+from starling.plans import compaction_job, ingest
+from starling.sources import exports
+from starling.sources.landing import valid_current_files
 from starling.sources.tables import (
     read_archive_objects,
     read_compaction_runs,
+    read_export_files,
     read_landing_objects,
     read_posts,
+    work_dir,
 )
 
 # ---- daily user activity -------------------------------------------------
@@ -289,3 +294,77 @@ def compaction_resume_content(spark: SparkSession, base_dir: str) -> DataFrame:
         read_landing_objects(spark, base_dir),
         read_archive_objects(spark, base_dir),
     )
+
+
+# ---- jobs that write ------------------------------------------------------
+
+
+def hourly_compaction(spark: SparkSession, base_dir: str, since=None, archive_root: str | None = None) -> DataFrame:
+    """Rebuild one gzip archive per touched hour; return the rebuilt hours.
+
+    Archives go to ``archive_root`` (by default a fresh folder under the
+    session's checkpoint directory); rejects and guarded hours are written
+    beside them.
+    """
+    root = archive_root or work_dir(spark, "hourly_compaction")
+    res = compaction_job.run_hourly_compaction(
+        read_landing_objects(spark, base_dir), read_archive_objects(spark, base_dir), f"{root}/archives", since
+    )
+    res.rejects.write.mode("overwrite").parquet(f"{root}/rejects")
+    res.guarded.write.mode("overwrite").parquet(f"{root}/guarded")
+    return res.hours
+
+
+def hourly_compaction_header_once(spark: SparkSession, base_dir: str, since=None) -> DataFrame:
+    """Hourly compaction keeping only the first file's header line per archive."""
+    root = work_dir(spark, "hourly_compaction_header_once")
+    res = compaction_job.run_hourly_compaction(
+        read_landing_objects(spark, base_dir), read_archive_objects(spark, base_dir), f"{root}/archives", since, header="once"
+    )
+    return res.hours
+
+
+def late_file_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the archives of hours that received files after they were archived."""
+    objects = read_landing_objects(spark, base_dir)
+    late = compaction.late_file_merge(objects, read_archive_objects(spark, base_dir))
+    root = work_dir(spark, "late_file_merge")
+    files = valid_current_files(objects, with_body=True).join(late.select(*landing.HOUR_KEY), landing.HOUR_KEY, "left_semi")
+    compaction_job.write_hour_archives(files, f"{root}/archives")
+    return late
+
+
+def compaction_resume_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """After failed or skipped runs, rebuild every hour touched since the first of them."""
+    objects = read_landing_objects(spark, base_dir)
+    out = compaction.compaction_resume_after_stop(
+        read_compaction_runs(spark, base_dir), objects, read_archive_objects(spark, base_dir)
+    )
+    root = work_dir(spark, "compaction_resume")
+    files = valid_current_files(objects, with_body=True).join(out.select(*landing.HOUR_KEY), landing.HOUR_KEY, "left_semi")
+    compaction_job.write_hour_archives(files, f"{root}/archives")
+    return out
+
+
+def csv_multiline_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.csv_multiline_scan(read_export_files(spark, base_dir))
+
+
+def zip_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.zip_csv_scan(read_export_files(spark, base_dir))
+
+
+def export_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.export_file_report(read_export_files(spark, base_dir))
+
+
+def export_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse all export files into a stored posts table (plus quarantine); return the posts."""
+    out = out_dir or work_dir(spark, "export_ingest")
+    return ingest.ingest_exports(read_export_files(spark, base_dir), out).posts
+
+
+def activity_report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest exports, store the three daily reports, return their row counts."""
+    out = out_dir or work_dir(spark, "activity_report_run")
+    return ingest.activity_report_run(spark, read_export_files(spark, base_dir), out)
