@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from starling.functions import file_date, post_time
 from starling.operators.sequence import created_at_bucket, split_row_number
 
+# Order of a parent's replies; the columns after the first two only break ties.
+ORDINAL_ORDER = [
+    "reply_created_at",
+    "reply_status_id",
+    "reply_export_file",
+    "reply_user_id",
+    "parent_created_at",
+    "parent_export_file",
+    "parent_user_id",
+]
+
 QUOTE_FLAG = "TRUE"  # The export's exact quote flag value; 'true' does not count.
 
 
@@ -50,6 +61,7 @@ def _parents(posts: DataFrame) -> DataFrame:
         F.col("status_id").alias("parent_status_id"),
         F.col("user_id").alias("parent_user_id"),
         F.col("created_at").alias("parent_created_at"),
+        F.col("export_file").alias("parent_export_file"),
     )
 
 
@@ -82,13 +94,16 @@ def reply_parent_pairs(posts: DataFrame) -> DataFrame:
 def with_reply_ordinal(pairs: DataFrame, name: str = "tweet_number") -> DataFrame:
     """Number the pairs of each parent 1..n by reply created_at, then reply id.
 
-    NULLs sort first. The parent's pairs are split by the hour prefix of the
-    reply's created_at, so a viral parent spreads over many tasks.
+    NULLs sort first. Pairs that tie on both (a post exported twice, or a
+    parent id on several rows) are ordered by the reply's export file, then
+    the parent row's time and file, so the numbering is reproducible. The
+    parent's pairs are split by the hour prefix of the reply's created_at, so
+    a viral parent spreads over many tasks.
     """
     return split_row_number(
         pairs,
         key=["reply_to_status_id"],
-        order=["reply_created_at", "reply_status_id"],
+        order=ORDINAL_ORDER,
         bucket=created_at_bucket("reply_created_at"),
         name=name,
     )
