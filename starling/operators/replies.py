@@ -22,6 +22,7 @@ ORDINAL_ORDER = [
     "reply_status_id",
     "reply_export_file",
     "reply_user_id",
+    "reply_to_user_id",
     "parent_created_at",
     "parent_export_file",
     "parent_user_id",
