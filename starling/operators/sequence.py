@@ -5,13 +5,20 @@ key in one task. A scheduling bot that writes a tenth of all posts, or a viral
 post with thousands of replies, then serialises the whole job behind one task
 that may also spill. Adaptive execution splits skewed joins, not windows.
 
-These helpers split each key further by a *bucket* expression that is
+These helpers first find the *hot* keys: keys holding more than
+``1 / (HOT_SHARE_DIVISOR * shuffle partitions)`` of the rows (and at least
+``MIN_HOT_ROWS``). By construction there are at most ``HOT_SHARE_DIVISOR *
+shuffle partitions`` of them, so their list is broadcast with a proven size
+bound. Rows of a hot key are further split by a *bucket* expression that is
 monotone in the sort order - a prefix of the first sort column works, because
-string order is prefix-monotone. The window runs per (key, bucket); the last
-row (or row count, or running total) of each bucket is reduced by a partial
-aggregate to one row per (key, bucket), carried forward with a window over
-that small table, and joined back on (key, bucket). The join reuses the
-window's hash partitioning, so the only extra shuffle moves the small table.
+string order is prefix-monotone - while every other key stays one window
+partition, exactly as a plain window would run.
+
+The window runs per (key, bucket). For hot keys only, the last row (or row
+count, or running total) of each bucket is read off the window's output with
+an aggregate that needs no new shuffle, carried forward with a window over
+that small table, and joined back on (key, bucket). The big side is shuffled
+once.
 
 The sort order passed in must be total (add tie-breaking columns) for the
 result to be exact; rows that tie on every order column are interchangeable.
@@ -25,6 +32,11 @@ from pyspark.sql import functions as F
 _K = "_seq_key"
 _B = "_seq_bucket"
 
+# A key is hot above 1 / (HOT_SHARE_DIVISOR * shuffle partitions) of all rows.
+HOT_SHARE_DIVISOR = 4
+# Keys smaller than this are never split, whatever their share.
+MIN_HOT_ROWS = 50_000
+
 
 def _encode(cols: list[str]) -> Column:
     """A non-NULL string that equals for equal key tuples, NULLs included."""
@@ -35,12 +47,33 @@ def _encode(cols: list[str]) -> Column:
     return F.concat_ws("|", *parts)
 
 
-def _prepare(df: DataFrame, key: list[str], bucket: Column) -> DataFrame:
-    return df.withColumns(
-        {_K: _encode(key), _B: F.coalesce(F.concat(F.lit("v"), bucket.cast("string")), F.lit(""))}
+def hot_keys(df: DataFrame, key: list[str], min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """Encoded keys holding a large share of ``df``; at most a bounded number.
+
+    Runs one count of ``df``; the key counts are a partial aggregate.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = df.count()
+    threshold = max(min_rows, total // (HOT_SHARE_DIVISOR * max(parts, 1)))
+    return (
+        df.select(_encode(key).alias(_K))
+        .groupBy(_K)
+        .agg(F.count(F.lit(1)).alias("_seq_n"))
+        .where(F.col("_seq_n") > threshold)
+        .select(_K, F.lit(True).alias("_seq_hot"))
     )
 
 
+def _prepare(df: DataFrame, key: list[str], bucket: Column, min_rows: int) -> DataFrame:
+    keyed = df.withColumn(_K, _encode(key))
+    hot = hot_keys(df, key, min_rows)
+    # At most HOT_SHARE_DIVISOR * shuffle partitions rows: safe to broadcast.
+    keyed = keyed.join(F.broadcast(hot), _K, "left")
+    b = F.when(F.col("_seq_hot"), F.coalesce(F.concat(F.lit("v"), bucket.cast("string")), F.lit(""))).otherwise(F.lit(""))
+    return keyed.withColumn(_B, b)
+
+
 def _order(order: list[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
@@ -49,6 +82,16 @@ def _order_struct(order: list[str | Column]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
 
 
+def _hot_buckets(d: DataFrame, *aggs: Column) -> DataFrame:
+    """Per (hot key, bucket) aggregates of the windowed rows."""
+    return d.where(F.col("_seq_hot")).groupBy(_K, _B).agg(*aggs)
+
+
+def _finish(d: DataFrame, carry: DataFrame, cols: dict[str, Column], drop: list[str]) -> DataFrame:
+    out = d.join(carry, [_K, _B], "left").withColumns(cols)
+    return out.drop(_K, _B, "_seq_hot", *drop)
+
+
 def split_lag(
     df: DataFrame,
     key: list[str],
@@ -56,35 +99,26 @@ def split_lag(
     values: list[str],
     bucket: Column,
     prefix: str = "prev_",
+    min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Add ``<prefix><v>``: value ``v`` on the previous row of the same key.
 
-    Rows of a key are ordered by ``order`` ascending, NULLs first. The first
-    row of a key gets NULL. ``bucket`` must be monotone in that order (for
-    example ``substring(created_at, 1, 13)`` when ordering by created_at text);
-    a NULL bucket sorts first.
+    Rows of a key are ordered by ``order`` ascending, NULLs first; the first
+    row of a key gets NULL. ``bucket`` splits hot keys and must be monotone
+    in that order (a NULL bucket sorts first).
     """
-    d = _prepare(df, key, bucket)
+    d = _prepare(df, key, bucket, min_rows)
     w = Window.partitionBy(_K, _B).orderBy(*_order(order))
     d = d.withColumn("_seq_rn", F.row_number().over(w))
     d = d.withColumns({f"_seq_in_{v}": F.lag(v).over(w) for v in values})
-
-    last = d.groupBy(_K, _B).agg(
-        F.max_by(F.struct(*values), _order_struct(order)).alias("_seq_last")
-    )
+    last = _hot_buckets(d, F.max_by(F.struct(*values), _order_struct(order)).alias("_seq_last"))
     wb = Window.partitionBy(_K).orderBy(F.col(_B))
     carry = last.select(_K, _B, F.lag("_seq_last").over(wb).alias("_seq_carry"))
-
-    out = d.join(carry, [_K, _B], "left")
-    out = out.withColumns(
-        {
-            f"{prefix}{v}": F.when(F.col("_seq_rn") == 1, F.col(f"_seq_carry.{v}")).otherwise(
-                F.col(f"_seq_in_{v}")
-            )
-            for v in values
-        }
-    )
-    return out.drop(_K, _B, "_seq_rn", "_seq_carry", *[f"_seq_in_{v}" for v in values])
+    cols = {
+        f"{prefix}{v}": F.when(F.col("_seq_rn") == 1, F.col(f"_seq_carry.{v}")).otherwise(F.col(f"_seq_in_{v}"))
+        for v in values
+    }
+    return _finish(d, carry, cols, ["_seq_rn", "_seq_carry", *[f"_seq_in_{v}" for v in values]])
 
 
 def split_row_number(
@@ -93,22 +127,21 @@ def split_row_number(
     order: list[str],
     bucket: Column,
     name: str = "row_number",
+    min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Add ``name``: 1..n within each key, by ``order`` ascending, NULLs first.
 
-    The number is the row's position inside its bucket plus the row counts
-    of the key's earlier buckets.
+    For a split key the number is the row's position inside its bucket plus
+    the row counts of the key's earlier buckets.
     """
-    d = _prepare(df, key, bucket)
+    d = _prepare(df, key, bucket, min_rows)
     w = Window.partitionBy(_K, _B).orderBy(*_order(order))
     d = d.withColumn("_seq_rn", F.row_number().over(w))
-    counts = d.groupBy(_K, _B).agg(F.count(F.lit(1)).alias("_seq_n"))
+    counts = _hot_buckets(d, F.count(F.lit(1)).alias("_seq_n"))
     wb = Window.partitionBy(_K).orderBy(F.col(_B)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_K, _B, F.coalesce(F.sum("_seq_n").over(wb), F.lit(0)).alias("_seq_off"))
-    out = d.join(offsets, [_K, _B], "left")
-    return out.withColumn(name, (F.col("_seq_rn") + F.col("_seq_off")).cast("int")).drop(
-        _K, _B, "_seq_rn", "_seq_off"
-    )
+    cols = {name: (F.col("_seq_rn") + F.coalesce(F.col("_seq_off"), F.lit(0))).cast("int")}
+    return _finish(d, offsets, cols, ["_seq_rn", "_seq_off"])
 
 
 def split_running_sum(
@@ -118,32 +151,30 @@ def split_running_sum(
     value: str,
     bucket: Column,
     name: str = "running_sum",
+    min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to this one.
 
-    Same ordering rules as :func:`split_row_number`; ``value`` is summed as
-    a bigint.
+    Same ordering rules as :func:`split_row_number`; summed as a bigint.
     """
-    d = _prepare(df, key, bucket)
+    d = _prepare(df, key, bucket, min_rows)
     w = (
         Window.partitionBy(_K, _B)
         .orderBy(*_order(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     d = d.withColumn("_seq_in", F.sum(F.col(value).cast("bigint")).over(w))
-    totals = d.groupBy(_K, _B).agg(F.sum(F.col(value).cast("bigint")).alias("_seq_t"))
+    totals = _hot_buckets(d, F.sum(F.col(value).cast("bigint")).alias("_seq_t"))
     wb = Window.partitionBy(_K).orderBy(F.col(_B)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_K, _B, F.coalesce(F.sum("_seq_t").over(wb), F.lit(0)).alias("_seq_off"))
-    out = d.join(offsets, [_K, _B], "left")
-    return out.withColumn(name, F.col("_seq_in") + F.col("_seq_off")).drop(
-        _K, _B, "_seq_in", "_seq_off"
-    )
+    cols = {name: F.col("_seq_in") + F.coalesce(F.col("_seq_off"), F.lit(0))}
+    return _finish(d, offsets, cols, ["_seq_in", "_seq_off"])
 
 
-def created_at_bucket(created_at: str = "created_at", width: int = 13) -> Column:
+def created_at_bucket(created_at: str = "created_at", width: int = 16) -> Column:
     """Bucket for created_at text order: its first ``width`` characters.
 
-    13 characters of 'yyyy-MM-ddTHH:mm:ssZ' is the hour, so one user's posts
-    spread over one window partition per hour.
+    16 characters of 'yyyy-MM-ddTHH:mm:ssZ' is the minute, so a hot user's
+    posts spread over one window partition per minute.
     """
     return F.substring(F.col(created_at), 1, width)

@@ -99,6 +99,14 @@ def test_page_rank_power_iteration(spark):
     assert max(abs(got[u] - r[ix[u]]) for u in nodes) < 1e-9
 
 
+def test_hot_keys_are_bounded(spark):
+    from starling.operators.sequence import hot_keys
+
+    rows = [("hot",)] * 600 + [(f"k{i}",) for i in range(400)]
+    hot = hot_keys(spark.createDataFrame(rows, "k string"), ["k"], min_rows=10).collect()
+    assert len(hot) == 1
+
+
 def test_split_windows_equal_plain_windows(spark):
     rnd = random.Random(5)
     rows = []
@@ -116,8 +124,8 @@ def test_split_windows_equal_plain_windows(spark):
         F.sum(F.col("x").cast("bigint")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("rs"),
     )
     bucket = F.substring("t", 1, 13)
-    a = split_lag(df, ["k"], order, ["v"], bucket).select("id", "prev_v")
-    b = split_row_number(df, ["k"], order, bucket, "rn").select("id", "rn")
-    c = split_running_sum(df, ["k"], order, "x", bucket, "rs").select("id", "rs")
+    a = split_lag(df, ["k"], order, ["v"], bucket, min_rows=10).select("id", "prev_v")
+    b = split_row_number(df, ["k"], order, bucket, "rn", min_rows=10).select("id", "rn")
+    c = split_running_sum(df, ["k"], order, "x", bucket, "rs", min_rows=10).select("id", "rs")
     got = a.join(b, "id").join(c, "id")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.select("id", "prev_v", "rn", "rs").collect()))
