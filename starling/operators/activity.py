@@ -62,35 +62,39 @@ def client_histogram(posts: DataFrame, date_from: str = "export_file") -> DataFr
     )
 
 
-def _day_profile(posts: DataFrame, date_from: str, name_rule: str) -> DataFrame:
-    """Per user-day: num_tweets and the representative screen_name."""
+def user_day_summary(posts: DataFrame, date_from: str = "export_file", name_rule: str = "greatest") -> DataFrame:
+    """One row per user-day: num_tweets, tweet_sources and screen_name, in one pass.
+
+    The first level groups by (user-day, client) - NULL client included - and
+    carries the row count and the best handle of each group; the second
+    level sums the counts, keeps the best handle of the bests, and builds the
+    client map from the non-NULL clients. Both levels are partial
+    aggregates, so a very active user-day is combined on the map side.
+    """
     base = posts.select(
-        file_date(date_from).alias("tweet_date"), "user_id", "screen_name", "created_at", "status_id"
+        file_date(date_from).alias("tweet_date"), "user_id", "source", "screen_name", "created_at", "status_id"
     )
     if name_rule == "greatest":
-        name = F.max("screen_name")
+        first = F.max("screen_name").alias("name")
+        second = F.max("name").alias("screen_name")
     elif name_rule == "latest":
         # Latest post of the day among rows with a handle: greatest created_at
         # text, then status_id text, then handle (NULLs lowest in each).
-        order = F.when(
-            F.col("screen_name").isNotNull(),
-            F.struct("created_at", "status_id", "screen_name"),
-        )
-        name = F.max_by("screen_name", order)
+        key = F.when(F.col("screen_name").isNotNull(), F.struct("created_at", "status_id", "screen_name"))
+        first = F.max(key).alias("name")
+        second = F.max("name").alias("best")
     else:
         raise ValueError(f"unknown name_rule {name_rule!r}")
-    return base.groupBy(*DAY_KEY).agg(
-        F.count(F.lit(1)).alias("num_tweets"), name.alias("screen_name")
-    )
-
-
-def user_day_summary(posts: DataFrame, date_from: str = "export_file", name_rule: str = "greatest") -> DataFrame:
-    """One row per user-day: num_tweets, tweet_sources and screen_name."""
-    prof = _day_profile(posts, date_from, name_rule)
-    hist = client_histogram(posts, date_from).drop("null_sources")
-    return prof.join(hist, [prof[k].eqNullSafe(hist[k]) for k in DAY_KEY], "inner").select(
-        prof["tweet_date"], prof["user_id"], "num_tweets", "tweet_sources", "screen_name"
+    per_client = base.groupBy(*DAY_KEY, "source").agg(F.count(F.lit(1)).alias("n"), first)
+    entry = F.when(F.col("source").isNotNull(), F.struct(F.col("source"), F.col("n").cast("int")))
+    out = per_client.groupBy(*DAY_KEY).agg(
+        F.sum("n").alias("num_tweets"),
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("tweet_sources"),
+        second,
     )
+    if name_rule == "latest":
+        out = out.withColumn("screen_name", F.col("best.screen_name")).drop("best")
+    return out.select(*DAY_KEY, F.col("num_tweets").cast("bigint"), "tweet_sources", "screen_name")
 
 
 def daily_user_activity(

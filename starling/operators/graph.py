@@ -169,13 +169,14 @@ def user_reply_components(posts: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 400
 ) -> DataFrame:
     """(vertex, rank) of a weighted directed graph; ranks sum to 1.
 
     rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + D/N), where D is
     the rank held by vertices without out-edges. Stops when the L1 change
-    of a round is below ``tol``.
+    of a round is below ``tol``. One small aggregate per round returns both
+    the change and the next round's dangling mass to the driver.
     """
     spark = edges.sparkSession
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
@@ -185,28 +186,34 @@ def page_rank(
         .join(out.withColumnRenamed("src", "v"), "v", "left")
         .select("v", F.col("out").isNull().alias("dangling"))
     )
-    n = verts.count()
+    stats = verts.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("dangling"), 1)).alias("d")).first()
+    n = stats["n"]
     if n == 0:
         return spark.createDataFrame([], "v string, rank double")
     ranks = _checkpoint(verts.select("v", "dangling", F.lit(1.0 / n).alias("rank")))
+    dangling_mass = stats["d"] / n
     for _ in range(max_rounds):
-        dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
             norm.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("v"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = ranks.join(contrib, "v", "left").select(
-            "v",
-            "dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old"),
+        new = _checkpoint(
+            ranks.join(contrib, "v", "left").select(
+                "v",
+                "dangling",
+                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
+                F.col("rank").alias("old"),
+            )
         )
-        new = _checkpoint(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        r = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm"),
+        ).first()
         ranks = new.drop("old")
-        if delta < tol:
+        dangling_mass = r["dm"] or 0.0
+        if (r["delta"] or 0.0) < tol:
             break
     return ranks.select("v", "rank")
 

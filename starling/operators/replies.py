@@ -200,7 +200,9 @@ def most_quoted_posts(posts: DataFrame, top: int = 100) -> DataFrame:
         F.count_distinct("user_id").alias("replying_users"),
     )
     ranked = counts.orderBy(F.col("quote_replies").desc(), F.col("reply_to_status_id").asc()).limit(top)
-    ids = posts.select(F.col("status_id").alias("sid")).where(F.col("sid").isNotNull()).distinct()
+    # At most ``top`` ids: broadcast them to find which are present as posts.
+    wanted = F.broadcast(ranked.select(F.col("reply_to_status_id").alias("sid")))
+    ids = posts.select(F.col("status_id").alias("sid")).join(wanted, "sid", "left_semi").distinct()
     present = ranked.join(ids, ranked["reply_to_status_id"] == ids["sid"], "left")
     w = Window.orderBy(F.col("quote_replies").desc(), F.col("reply_to_status_id").asc())
     return present.select(

@@ -167,8 +167,11 @@ def duplicate_post_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_post_ids(read_posts(spark, base_dir))
 
 
-def post_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.post_dedup(read_posts(spark, base_dir))
+def post_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per post id (the most recently exported copy); return the stored table."""
+    out = out_dir or work_dir(spark, "post_dedup")
+    quality.post_dedup(read_posts(spark, base_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def posts_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
