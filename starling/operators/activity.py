@@ -51,7 +51,7 @@ def client_histogram(posts: DataFrame, date_from: str = "export_file") -> DataFr
         _source_counts(posts, date_from)
         .groupBy(*DAY_KEY)
         .agg(
-            F.array_sort(F.collect_list(entry)).alias("_entries"),
+            F.sort_array(F.collect_list(entry)).alias("_entries"),
             F.sum(F.when(F.col("source").isNull(), F.col("n")).otherwise(0)).alias("null_sources"),
         )
         .select(
@@ -89,7 +89,7 @@ def user_day_summary(posts: DataFrame, date_from: str = "export_file", name_rule
     entry = F.when(F.col("source").isNotNull(), F.struct(F.col("source"), F.col("n").cast("int")))
     out = per_client.groupBy(*DAY_KEY).agg(
         F.sum("n").alias("num_tweets"),
-        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("tweet_sources"),
+        F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("tweet_sources"),
         second,
     )
     if name_rule == "latest":
@@ -126,11 +126,18 @@ def daily_user_activity(
 
 
 def daily_user_activity_by_day(posts: DataFrame, date_from: str = "export_file") -> DataFrame:
-    """One row per user-day with all its hashtags (sorted, repeats kept)."""
+    """One row per user-day with all its hashtags (sorted, repeats kept).
+
+    Tags are counted per (user-day, tag) first, so only distinct tags are
+    collected and sorted; each is then repeated by its count.
+    """
     tags = (
         posts.select(file_date(date_from).alias("tweet_date"), "user_id", F.explode(hashtags("text")).alias("tag"))
+        .groupBy(*DAY_KEY, "tag")
+        .agg(F.count(F.lit(1)).cast("int").alias("n"))
         .groupBy(*DAY_KEY)
-        .agg(F.array_sort(F.collect_list("tag")).alias("hashtags"))
+        .agg(F.sort_array(F.collect_list(F.struct("tag", "n"))).alias("counted"))
+        .select(*DAY_KEY, F.flatten(F.transform("counted", lambda x: F.array_repeat(x["tag"], x["n"]))).alias("hashtags"))
     )
     summary = user_day_summary(posts, date_from, "greatest")
     out = summary.join(tags, [summary[k].eqNullSafe(tags[k]) for k in DAY_KEY], "left")

@@ -24,7 +24,7 @@ from starling.sources.landing import archives_by_hour, valid_current_files, with
 
 def _ordered_concat(pieces: Column, sort_key: Column) -> Column:
     """Concatenate collected (path, piece) structs in binary path order."""
-    entries = F.array_sort(F.collect_list(F.struct(sort_key.alias("k"), pieces.alias("p"))))
+    entries = F.sort_array(F.collect_list(F.struct(sort_key.alias("k"), pieces.alias("p"))))
     return F.array_join(F.transform(entries, lambda e: e["p"]), "")
 
 

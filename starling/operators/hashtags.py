@@ -80,7 +80,7 @@ def hashtag_cooccurrence(posts: DataFrame) -> DataFrame:
     Pairs are formed inside each post from its distinct tags (a post with k
     tags gives k*(k-1)/2 pairs) and then counted by a partial aggregate.
     """
-    tags = F.array_sort(F.array_distinct(hashtags("text")))
+    tags = F.sort_array(F.array_distinct(hashtags("text")))
     base = posts.where(F.col("text").isNotNull()).select("user_id", tags.alias("tags"))
     base = base.where(F.size("tags") >= 2)
     pairs = base.select(

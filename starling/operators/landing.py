@@ -61,7 +61,7 @@ def files_by_hour(objects: DataFrame) -> DataFrame:
     return (
         valid_current_files(objects)
         .groupBy(*HOUR_KEY)
-        .agg(F.array_sort(F.collect_list("path")).alias("paths"), F.sum("size_bytes").alias("total_bytes"))
+        .agg(F.sort_array(F.collect_list("path")).alias("paths"), F.sum("size_bytes").alias("total_bytes"))
     )
 
 
@@ -189,7 +189,7 @@ def duplicate_landing_bodies(objects: DataFrame) -> DataFrame:
         F.col("body").isNotNull() & (F.col("body") != "")
     )
     g = files.groupBy(F.sha2(F.col("body"), 256).alias("digest"), F.length(F.col("body")).alias("chars")).agg(
-        F.array_sort(F.collect_list("path")).alias("paths"),
+        F.sort_array(F.collect_list("path")).alias("paths"),
         F.count(F.lit(1)).alias("files"),
         F.max(F.octet_length(F.col("body"))).cast("bigint").alias("size_bytes"),
     )
