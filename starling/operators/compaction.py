@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 
 from starling.functions import ensure_trailing_newline
 from starling.operators.landing import HOUR_KEY, deleted_file_guard
-from starling.sources.landing import archives_by_hour, valid_current_files, with_archive_flag
+from starling.sources.landing import (
+    archives_by_hour,
+    current_files_in_hours,
+    valid_current_files,
+    with_archive_flag,
+)
 
 
 def _ordered_concat(pieces: Column, sort_key: Column) -> Column:
@@ -74,7 +79,7 @@ def hours_to_rebuild(objects: DataFrame, archives: DataFrame, since=None) -> Dat
 def hourly_compaction(objects: DataFrame, archives: DataFrame, since=None, header: str = "all") -> DataFrame:
     """One row per touched hour: file_count, content, archive_existed, target_key."""
     hours = hours_to_rebuild(objects, archives, since)
-    files = valid_current_files(objects, with_body=True).join(hours, HOUR_KEY, "left_semi")
+    files = current_files_in_hours(objects, hours)
     contents = hour_contents(files, header)
     return with_archive_flag(contents, archives).select(
         *HOUR_KEY, "file_count", "content", "archive_existed", "target_key"
@@ -87,7 +92,7 @@ def late_file_merge(objects: DataFrame, archives: DataFrame) -> DataFrame:
     Such late files are folded in by rebuilding the hour from all of its
     files, so earlier files stay and late ones take their path position.
     """
-    files = valid_current_files(objects, with_body=True)
+    files = valid_current_files(objects)
     arch = archives_by_hour(archives).groupBy(*HOUR_KEY).agg(F.max("archive_modified_at").alias("archived_at"))
     late = (
         files.join(arch, HOUR_KEY, "inner")
@@ -95,7 +100,7 @@ def late_file_merge(objects: DataFrame, archives: DataFrame) -> DataFrame:
         .groupBy(*HOUR_KEY)
         .agg(F.count(F.lit(1)).alias("late_files"))
     )
-    contents = hour_contents(files.join(late, HOUR_KEY, "left_semi"))
+    contents = hour_contents(current_files_in_hours(objects, late))
     return late.join(contents, HOUR_KEY, "inner").select(*HOUR_KEY, "late_files", "file_count", "content")
 
 
@@ -115,7 +120,7 @@ def compaction_resume_after_stop(runs: DataFrame, objects: DataFrame, archives:
     files instead of being collected to the driver.
     """
     point = resume_point(runs)
-    files = valid_current_files(objects, with_body=True)
+    files = valid_current_files(objects)
     touched = (
         files.join(F.broadcast(point), F.col("modified_at") >= F.col("resume_from"), "inner")
         .select(*HOUR_KEY, "resume_from")
@@ -123,6 +128,6 @@ def compaction_resume_after_stop(runs: DataFrame, objects: DataFrame, archives:
     )
     guarded = deleted_file_guard(objects, archives).select(*HOUR_KEY)
     touched = touched.join(guarded, HOUR_KEY, "left_anti")
-    contents = hour_contents(files.join(touched.select(*HOUR_KEY), HOUR_KEY, "left_semi"))
+    contents = hour_contents(current_files_in_hours(objects, touched))
     out = with_archive_flag(contents.join(touched, HOUR_KEY, "inner"), archives)
     return out.select(*HOUR_KEY, "file_count", "content", "archive_existed", "target_key", "resume_from")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starling.operators import activity, approx, compaction, graph, handles, hashtags, landing, quality, replies, timeline
 from starling.plans import compaction_job, ingest
 from starling.sources import exports
-from starling.sources.landing import valid_current_files
+from starling.sources.landing import current_files_in_hours
 from starling.sources.tables import (
     read_archive_objects,
     read_compaction_runs,
@@ -332,8 +332,7 @@ def late_file_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     objects = read_landing_objects(spark, base_dir)
     late = compaction.late_file_merge(objects, read_archive_objects(spark, base_dir))
     root = work_dir(spark, "late_file_merge")
-    files = valid_current_files(objects, with_body=True).join(late.select(*landing.HOUR_KEY), landing.HOUR_KEY, "left_semi")
-    compaction_job.write_hour_archives(files, f"{root}/archives")
+    compaction_job.write_hour_archives(current_files_in_hours(objects, late), f"{root}/archives")
     return late
 
 
@@ -344,8 +343,7 @@ def compaction_resume_after_stop(spark: SparkSession, base_dir: str) -> DataFram
         read_compaction_runs(spark, base_dir), objects, read_archive_objects(spark, base_dir)
     )
     root = work_dir(spark, "compaction_resume")
-    files = valid_current_files(objects, with_body=True).join(out.select(*landing.HOUR_KEY), landing.HOUR_KEY, "left_semi")
-    compaction_job.write_hour_archives(files, f"{root}/archives")
+    compaction_job.write_hour_archives(current_files_in_hours(objects, out), f"{root}/archives")
     return out
 
 

@@ -60,6 +60,24 @@ def valid_current_files(objects: DataFrame, with_body: bool = False) -> DataFram
     return current_files(objects, with_body).where("valid").drop("valid", "reason")
 
 
+def current_files_in_hours(objects: DataFrame, hours: DataFrame, with_body: bool = True) -> DataFrame:
+    """Current valid files of the given (event, event_date, hour) rows only.
+
+    A key's hour is read from the key itself, so versions are narrowed to
+    the wanted hours *before* the latest version of each path is found:
+    only bodies of those hours cross the shuffle.
+    """
+    keys = ["event", "event_date", "hour"]
+    parts = landing_parts("path")
+    scoped = (
+        objects.withColumns({k: parts[k] for k in keys})
+        .where(parts["valid"])
+        .join(hours.select(*keys).distinct(), keys, "left_semi")
+        .drop(*keys)
+    )
+    return valid_current_files(scoped, with_body=with_body)
+
+
 def valid_versions(objects: DataFrame) -> DataFrame:
     """Every non-marker version whose path is a valid landing key."""
     parts = landing_parts("path")

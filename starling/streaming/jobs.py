@@ -28,7 +28,7 @@ from starling.operators.compaction import hour_contents
 from starling.operators.landing import HOUR_KEY, deleted_file_guard
 from starling.plans.compaction_job import write_hour_archives
 from starling.sources.exports import export_records, ingest_rows, quarantined
-from starling.sources.landing import valid_current_files, valid_versions, with_archive_flag
+from starling.sources.landing import current_files_in_hours, valid_versions, with_archive_flag
 from starling.streaming.tables import latest_by_marker, read_latest, read_log, write_batch
 
 POSTS_SCHEMA = ", ".join(
@@ -308,7 +308,7 @@ def compaction_stream(
         touched = mine.withColumns(parts).where("valid").select(*HOUR_KEY).distinct()
         refused = deleted_file_guard(log, archives).select(*HOUR_KEY)
         rebuild = touched.join(refused, HOUR_KEY, "left_anti")
-        files = valid_current_files(log, with_body=True).join(rebuild, HOUR_KEY, "left_semi")
+        files = current_files_in_hours(log, rebuild)
         write_hour_archives(files, archive_root)
         write_batch(hour_contents(files), hours_t, batch_id)
         write_batch(touched, marks, batch_id)
