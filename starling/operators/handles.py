@@ -2,9 +2,9 @@
 
 A user's posts are ordered by created_at text, then status_id text, NULLs
 first; a NULL user_id is one user of its own. The previous-row lookups use
-:func:`starling.operators.sequence.split_lag`, which splits each user's posts
-by the hour prefix of created_at, so an account with a large share of all
-posts does not serialise the job.
+:func:`starling.operators.sequence.split_lag`, which splits the posts of a
+hot user (one with a large share of all rows) by the minute prefix of
+created_at, so such an account does not serialise the job.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.operators.sequence import created_at_bucket, split_lag, split_running_sum
+from starling.operators.sequence import created_at_bucket, hot_keys, split_lag, split_running_sum
 
 HISTORY_ORDER = ["created_at", "status_id", "screen_name"]
 
@@ -78,11 +78,12 @@ def screen_name_history(posts: DataFrame) -> DataFrame:
         F.col("user_id").isNotNull() & F.col("screen_name").isNotNull() & F.col("created_at").isNotNull()
     ).select("user_id", "created_at", "status_id", "screen_name")
     bucket = created_at_bucket("created_at")
-    marked = split_lag(base, ["user_id"], HISTORY_ORDER, ["screen_name"], bucket)
+    hot = hot_keys(base, ["user_id"])
+    marked = split_lag(base, ["user_id"], HISTORY_ORDER, ["screen_name"], bucket, hot=hot)
     marked = marked.withColumn(
         "starts", F.when(F.col("prev_screen_name").eqNullSafe(F.col("screen_name")), 0).otherwise(1)
     )
-    numbered = split_running_sum(marked, ["user_id"], HISTORY_ORDER, "starts", bucket, name="run_no")
+    numbered = split_running_sum(marked, ["user_id"], HISTORY_ORDER, "starts", bucket, name="run_no", hot=hot)
     runs = numbered.groupBy("user_id", "run_no").agg(
         F.first("screen_name").alias("screen_name"),
         F.min_by("created_at", F.struct(*HISTORY_ORDER)).alias("valid_from"),

@@ -97,9 +97,9 @@ def with_reply_ordinal(pairs: DataFrame, name: str = "tweet_number") -> DataFram
 
     NULLs sort first. Pairs that tie on both (a post exported twice, or a
     parent id on several rows) are ordered by the reply's export file, then
-    the parent row's time and file, so the numbering is reproducible. The
-    parent's pairs are split by the hour prefix of the reply's created_at, so
-    a viral parent spreads over many tasks.
+    the parent row's time and file, so the numbering is reproducible. A
+    viral parent's pairs are split by the minute prefix of the reply's
+    created_at, so they spread over many tasks.
     """
     return split_row_number(
         pairs,

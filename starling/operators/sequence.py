@@ -65,9 +65,10 @@ def hot_keys(df: DataFrame, key: list[str], min_rows: int = MIN_HOT_ROWS) -> Dat
     )
 
 
-def _prepare(df: DataFrame, key: list[str], bucket: Column, min_rows: int) -> DataFrame:
+def _prepare(df: DataFrame, key: list[str], bucket: Column, min_rows: int, hot: DataFrame | None) -> DataFrame:
     keyed = df.withColumn(_K, _encode(key))
-    hot = hot_keys(df, key, min_rows)
+    if hot is None:
+        hot = hot_keys(df, key, min_rows)
     # At most HOT_SHARE_DIVISOR * shuffle partitions rows: safe to broadcast.
     keyed = keyed.join(F.broadcast(hot), _K, "left")
     b = F.when(F.col("_seq_hot"), F.coalesce(F.concat(F.lit("v"), bucket.cast("string")), F.lit(""))).otherwise(F.lit(""))
@@ -100,14 +101,16 @@ def split_lag(
     bucket: Column,
     prefix: str = "prev_",
     min_rows: int = MIN_HOT_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<prefix><v>``: value ``v`` on the previous row of the same key.
 
     Rows of a key are ordered by ``order`` ascending, NULLs first; the first
     row of a key gets NULL. ``bucket`` splits hot keys and must be monotone
-    in that order (a NULL bucket sorts first).
+    in that order (a NULL bucket sorts first). ``hot`` may pass in the
+    result of :func:`hot_keys` when several calls share a key.
     """
-    d = _prepare(df, key, bucket, min_rows)
+    d = _prepare(df, key, bucket, min_rows, hot)
     w = Window.partitionBy(_K, _B).orderBy(*_order(order))
     d = d.withColumn("_seq_rn", F.row_number().over(w))
     d = d.withColumns({f"_seq_in_{v}": F.lag(v).over(w) for v in values})
@@ -128,13 +131,14 @@ def split_row_number(
     bucket: Column,
     name: str = "row_number",
     min_rows: int = MIN_HOT_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: 1..n within each key, by ``order`` ascending, NULLs first.
 
     For a split key the number is the row's position inside its bucket plus
     the row counts of the key's earlier buckets.
     """
-    d = _prepare(df, key, bucket, min_rows)
+    d = _prepare(df, key, bucket, min_rows, hot)
     w = Window.partitionBy(_K, _B).orderBy(*_order(order))
     d = d.withColumn("_seq_rn", F.row_number().over(w))
     counts = _hot_buckets(d, F.count(F.lit(1)).alias("_seq_n"))
@@ -152,12 +156,13 @@ def split_running_sum(
     bucket: Column,
     name: str = "running_sum",
     min_rows: int = MIN_HOT_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to this one.
 
     Same ordering rules as :func:`split_row_number`; summed as a bigint.
     """
-    d = _prepare(df, key, bucket, min_rows)
+    d = _prepare(df, key, bucket, min_rows, hot)
     w = (
         Window.partitionBy(_K, _B)
         .orderBy(*_order(order))

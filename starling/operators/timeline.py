@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starling.functions import file_date_or_null, floor_to_seconds, post_time
 from starling.operators.replies import is_quote
-from starling.operators.sequence import split_lag, split_running_sum
+from starling.operators.sequence import hot_keys, split_lag, split_running_sum
 
 
 def user_activity_streaks(posts: DataFrame) -> DataFrame:
@@ -67,11 +67,12 @@ def user_posting_sessions(posts: DataFrame, gap_seconds: int = 1800) -> DataFram
     )
     # Minute of the post, zero-padded so text order is time order.
     bucket = F.lpad(F.floor(F.col("ts") / 60).cast("string"), 20, "0")
-    lagged = split_lag(per_second, ["user_id"], ["ts"], ["ts"], bucket)
+    hot = hot_keys(per_second, ["user_id"])
+    lagged = split_lag(per_second, ["user_id"], ["ts"], ["ts"], bucket, hot=hot)
     starts = lagged.withColumn(
         "new", F.when(F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap_seconds), 1).otherwise(0)
     )
-    numbered = split_running_sum(starts, ["user_id"], ["ts"], "new", bucket, name="session_no")
+    numbered = split_running_sum(starts, ["user_id"], ["ts"], "new", bucket, name="session_no", hot=hot)
     return numbered.groupBy("user_id", "session_no").agg(
         F.timestamp_seconds(F.min("ts")).alias("session_start"),
         F.timestamp_seconds(F.max("ts")).alias("session_end"),

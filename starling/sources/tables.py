@@ -58,13 +58,16 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: checkpoints, stored tables, ledgers.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint directory). Only when neither is set - a local session, as in
-    tests - a fresh folder is made and registered as the checkpoint dir.
+    checkpoint directory). Only a local session (``local[...]`` master, as in
+    tests) may fall back to a fresh temporary folder; on a cluster a
+    machine-local folder would not be shared, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
         root = tempfile.mkdtemp(prefix="starling-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
