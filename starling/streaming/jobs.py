@@ -29,7 +29,14 @@ from starling.operators.landing import HOUR_KEY, deleted_file_guard
 from starling.plans.compaction_job import write_hour_archives
 from starling.sources.exports import export_records, ingest_rows, quarantined
 from starling.sources.landing import current_files_in_hours, valid_versions, with_archive_flag
-from starling.streaming.tables import latest_by_marker, read_latest, read_log, write_batch
+from starling.streaming.tables import (
+    key_bucket,
+    latest_by_marker,
+    read_latest,
+    read_log,
+    touched_buckets,
+    write_batch,
+)
 
 POSTS_SCHEMA = ", ".join(
     f"{c} string"
@@ -163,10 +170,16 @@ def screen_name_changes_stream(posts: DataFrame, job: StreamJob, trigger: str =
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select("user_id", "created_at", "status_id", "screen_name")
-        write_batch(rows, history, batch_id)
-        touched = spark.read.parquet(f"{history}/batch={batch_id:020d}").select("user_id").distinct()
-        hist = read_log(spark, history, HANDLE_ROWS_SCHEMA).where(F.col("batch") <= batch_id).drop("batch")
+        rows = batch.select("user_id", "created_at", "status_id", "screen_name").withColumn("bucket", key_bucket("user_id"))
+        write_batch(rows, history, batch_id, partition_by="bucket")
+        mine = spark.read.parquet(f"{history}/batch={batch_id:020d}")
+        touched = mine.select("user_id").distinct()
+        buckets = touched_buckets(mine)
+        hist = (
+            read_log(spark, history, HANDLE_ROWS_SCHEMA + ", bucket int")
+            .where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
+            .drop("batch", "bucket")
+        )
         sub = _semi_null_safe(hist, touched, "user_id", "user_id")
         write_batch(handles.screen_name_changes(sub), changes, batch_id)
         write_batch(touched, marks, batch_id)
@@ -201,17 +214,31 @@ def quote_reply_latency_stream(posts: DataFrame, job: StreamJob, trigger: str =
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = [c.split(" ")[0] for c in REPLY_ROWS_SCHEMA.split(", ")]
-        write_batch(batch.select(*cols), history, batch_id)
-        mine = spark.read.parquet(f"{history}/batch={batch_id:020d}")
+        # Each row is stored once per role under the bucket of the parent id
+        # it belongs to: as a reply by the id it points to, and as a possible
+        # parent by its own id. Repeated rows stay repeated.
+        as_child = batch.where(F.col("reply_to_status_id").isNotNull()).select(
+            *cols, F.lit("reply").alias("role"), key_bucket("reply_to_status_id").alias("bucket")
+        )
+        as_self = batch.select(*cols, F.lit("parent").alias("role"), key_bucket("status_id").alias("bucket"))
+        write_batch(as_child.unionByName(as_self), history, batch_id, partition_by="bucket")
+        mine = batch.select(*cols)
         affected = (
             mine.where(replies.is_quote() & F.col("reply_to_status_id").isNotNull())
             .select(F.col("reply_to_status_id").alias("pid"))
             .unionByName(mine.where(F.col("status_id").isNotNull()).select(F.col("status_id").alias("pid")))
             .distinct()
         )
-        hist = read_log(spark, history, REPLY_ROWS_SCHEMA).where(F.col("batch") <= batch_id).drop("batch")
-        as_reply = hist.join(affected, hist["reply_to_status_id"] == affected["pid"], "left_semi")
-        as_parent = hist.join(affected, hist["status_id"] == affected["pid"], "left_semi")
+        buckets = touched_buckets(affected.select(key_bucket("pid").alias("bucket")))
+        hist = (
+            read_log(spark, history, REPLY_ROWS_SCHEMA + ", role string, bucket int")
+            .where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
+            .drop("batch", "bucket")
+        )
+        reply_rows = hist.where(F.col("role") == "reply").drop("role")
+        parent_rows = hist.where(F.col("role") == "parent").drop("role")
+        as_reply = reply_rows.join(affected, reply_rows["reply_to_status_id"] == affected["pid"], "left_semi")
+        as_parent = parent_rows.join(affected, parent_rows["status_id"] == affected["pid"], "left_semi")
         pairs = replies.reply_latency_rows(as_reply, as_parent, quotes_only=True)
         write_batch(pairs, out, batch_id)
         write_batch(affected.select(F.col("pid").alias("reply_to_status_id")), marks, batch_id)
