@@ -328,11 +328,20 @@ def compaction_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, versions, batch_id)
-        mine = spark.read.parquet(f"{versions}/batch={batch_id:020d}")
-        log = read_log(spark, versions, LANDING_SCHEMA).where(F.col("batch") <= batch_id).drop("batch")
         parts = landing_parts("path")
+        # The version log is partitioned by the date in the key, so a batch
+        # reads back only the days it touches.
+        # A prefix keeps partition inference from reading the value as a date.
+        day = F.coalesce(F.concat(F.lit("d"), parts["event_date"]), F.lit("invalid"))
+        write_batch(batch.withColumn("day", day), versions, batch_id, partition_by="day")
+        mine = spark.read.parquet(f"{versions}/batch={batch_id:020d}")
         touched = mine.withColumns(parts).where("valid").select(*HOUR_KEY).distinct()
+        days = [r[0] for r in mine.where(F.col("day") != "invalid").select("day").distinct().collect()]
+        log = (
+            read_log(spark, versions, LANDING_SCHEMA + ", day string")
+            .where(F.col("day").isin(days) & (F.col("batch") <= batch_id))
+            .drop("batch", "day")
+        )
         refused = deleted_file_guard(log, archives).select(*HOUR_KEY)
         rebuild = touched.join(refused, HOUR_KEY, "left_anti")
         files = current_files_in_hours(log, rebuild)
