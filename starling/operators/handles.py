@@ -9,7 +9,7 @@ created_at, so such an account does not serialise the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.operators.sequence import created_at_bucket, hot_keys, split_lag, split_running_sum
@@ -89,15 +89,19 @@ def screen_name_history(posts: DataFrame) -> DataFrame:
         F.min_by("created_at", F.struct(*HISTORY_ORDER)).alias("valid_from"),
         F.count(F.lit(1)).alias("posts"),
     )
-    # One row per run: few per user, so a window per user is cheap here.
-    w = Window.partitionBy("user_id").orderBy("run_no")
-    return runs.select(
+    # The next run is run_no + 1 of the same user: an equi-join on unique
+    # (user, run) keys, so an account with very many runs is not one task.
+    nxt = runs.select(
+        F.col("user_id").alias("n_user"), (F.col("run_no") - 1).alias("n_prev"), F.col("valid_from").alias("valid_to")
+    )
+    joined = runs.join(nxt, (runs["user_id"] == nxt["n_user"]) & (runs["run_no"] == nxt["n_prev"]), "left")
+    return joined.select(
         "user_id",
         "screen_name",
         "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
+        "valid_to",
         "posts",
-        F.lead("run_no").over(w).isNull().alias("is_current"),
+        F.col("n_user").isNull().alias("is_current"),
     )
 
 
