@@ -80,15 +80,7 @@ def post_time(created_at: str | Column) -> Column:
     return F.when(c.rlike(POST_TIME_FORM), iso.try_cast("timestamp"))
 
 
-def epoch_micros(ts: str | Column) -> Column:
-    return F.unix_micros(_col(ts))
-
-
 def floor_to_seconds(ts: str | Column, seconds: int) -> Column:
     """Truncate a timestamp to a multiple of ``seconds`` since the epoch (UTC)."""
     secs = F.unix_seconds(_col(ts))
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(seconds)))
-
-
-def text_in_set(c: str | Column, values: list[str]) -> Column:
-    return _col(c).isin(values)
