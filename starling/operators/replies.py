@@ -130,7 +130,7 @@ def reply_latency_rows(reply_rows: DataFrame, parent_rows: DataFrame, quotes_onl
         file_date("reply_export_file").alias("reply_date"),
         "reply_user_id",
         F.col("reply_to_user_id").alias("original_user_id"),
-        (post_time("reply_created_at") - post_time("parent_created_at")).alias("reply_delay"),
+        delay_interval(post_time("reply_created_at"), post_time("parent_created_at")).alias("reply_delay"),
         "tweet_number",
     )
 
@@ -148,6 +148,17 @@ def reply_ordinal(posts: DataFrame) -> DataFrame:
     return pairs.select("reply_status_id", "reply_to_status_id", "reply_created_at", "tweet_number")
 
 
+def delay_interval(later: Column, earlier: Column) -> Column:
+    """later - earlier as an interval day to second, from epoch microseconds.
+
+    Subtracting two timestamps directly goes through the session's local
+    time, so a daylight-saving change between them would shift the result;
+    microsecond arithmetic does not depend on the session time zone.
+    """
+    micros = F.unix_micros(later) - F.unix_micros(earlier)
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (micros / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
 def delay_seconds(pairs: DataFrame) -> Column:
     return F.unix_seconds(post_time("reply_created_at")) - F.unix_seconds(post_time("parent_created_at"))
 

@@ -86,3 +86,20 @@ def test_screen_name_changes(posts):
     assert got == sorted(
         [("1", "amy", "zed", "2020-03-29"), ("2", "rob", "bob", "2020-03-29"), ("2", "bob", "rob", "2020-03-30")]
     )
+
+
+def test_delay_ignores_session_time_zone(spark):
+    # Made-up posts a day apart, across a daylight-saving change in New York.
+    cols = "status_id string, user_id string, created_at string, reply_to_status_id string, reply_to_user_id string, is_quote string, export_file string"
+    rows = [
+        ("1", "a", "2022-11-05T12:00:00Z", None, None, "FALSE", "exports/2022-11-05 x.CSV"),
+        ("2", "b", "2022-11-06T12:00:00Z", "1", "a", "TRUE", "exports/2022-11-06 x.CSV"),
+    ]
+    posts = spark.createDataFrame(rows, cols)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = replies.quote_reply_latency(posts).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [r.reply_delay.total_seconds() for r in got] == [86400.0]
