@@ -35,7 +35,7 @@ def _ordered_concat(pieces: Column, sort_key: Column) -> Column:
 
 def _header_once_piece(body: Column, first: Column) -> Column:
     """The first file's body whole; later bodies without their first line."""
-    rest = F.when(F.locate("\n", body) > 0, F.substring(body, F.locate("\n", body) + 1, 1 << 30)).otherwise(F.lit(""))
+    rest = F.when(F.locate("\n", body) > 0, F.substr(body, F.locate("\n", body) + 1)).otherwise(F.lit(""))
     return ensure_trailing_newline(F.when(first, body).otherwise(rest))
 
 

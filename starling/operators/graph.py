@@ -9,7 +9,7 @@ driver, to decide when to stop.
 * Thread roots use pointer jumping: every unresolved post jumps to its
   ancestor's ancestor, so a chain of length L resolves in O(log L) rounds.
   A round that resolves nothing proves the rest lie on or lead into cycles.
-* Components use min-label propagation with pointer jumping.
+* Components alternate large-star and small-star steps until nothing moves.
 * Rank is the damped power iteration with dangling mass spread evenly.
 """
 
@@ -44,7 +44,7 @@ def reply_parents(posts: DataFrame) -> DataFrame:
     return ids.join(parent, "node", "left")
 
 
-def thread_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_roots(parents: DataFrame) -> DataFrame:
     """(node, root, depth, is_reply) by pointer jumping over (node, parent).
 
     Nodes on or leading into a cycle keep NULL root and depth.
@@ -59,9 +59,7 @@ def thread_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     state = _checkpoint(state)
     open_count = state.where(F.col("root").isNull()).count()
-    for _ in range(max_rounds):
-        if open_count == 0:
-            break
+    while open_count:
         look = state.select(
             F.col("node").alias("l_node"),
             F.col("anc").alias("l_anc"),
@@ -131,32 +129,41 @@ def user_edges(posts: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(vertex, label): label is the smallest vertex of its component (binary order)."""
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = _checkpoint(und.distinct())
-    labels = und.groupBy(F.col("src").alias("v")).agg(F.min("dst").alias("m")).select(
-        "v", F.least("v", "m").alias("label")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(v, label): label is the smallest vertex of v's component.
+
+    ``edges`` has the columns ``src`` and ``dst`` of any one orderable type;
+    loops and repeats are ignored. Alternates the large-star and small-star
+    steps until the edge set stops changing: each step links a vertex's
+    neighbours to the smallest of them, so long chains shrink by a factor per
+    round instead of one link. Every step is a partial aggregate and an
+    equi-join, and no neighbour list is ever collected.
+    """
+    und = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
     )
-    labels = _checkpoint(labels)
-    for _ in range(max_rounds):
-        # Propagate: each vertex takes the smallest label among its neighbours.
-        prop = (
-            und.join(labels.withColumnRenamed("v", "dst"), "dst")
-            .groupBy(F.col("src").alias("v"))
-            .agg(F.min("label").alias("nl"))
-        )
-        step = labels.join(prop, "v", "left").select("v", F.least("label", "nl").alias("label"))
-        # Jump: a vertex takes its label's label.
-        jump = step.join(
-            step.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jump = _checkpoint(jump)
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).count()
-        labels = jump
-        if changed == 0:
+    state = _checkpoint(und.distinct())
+    mark = _edge_mark(state)
+    while True:
+        both = state.unionByName(state.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        nearest = both.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m"))
+        large = state.join(nearest, "lo").select("hi", F.least("lo", "m").alias("lo")).distinct()
+        large = _checkpoint(large)
+        smallest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        moved = large.join(smallest, "hi").where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        state = _checkpoint(moved.unionByName(smallest.select("hi", F.col("m").alias("lo"))).distinct())
+        last, mark = mark, _edge_mark(state)
+        if mark == last:
             break
-    return labels
+    roots = state.select(F.col("lo").alias("v"), F.col("lo").alias("label")).distinct()
+    return state.select(F.col("hi").alias("v"), F.col("lo").alias("label")).unionByName(roots)
+
+
+def _edge_mark(edges: DataFrame) -> tuple:
+    """Count and order-free checksums of an edge set, to see whether it changed."""
+    h = F.xxhash64("hi", "lo")
+    row = edges.agg(F.count(F.lit(1)), F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(h, 32))).first()
+    return tuple(row)
 
 
 def user_reply_components(posts: DataFrame) -> DataFrame:
@@ -215,6 +222,8 @@ def page_rank(
         dangling_mass = r["dm"] or 0.0
         if (r["delta"] or 0.0) < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds; raise tol or max_rounds")
     return ranks.select("v", "rank")
 
 

@@ -8,6 +8,7 @@ only those column chunks.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,17 +70,25 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
         root = tempfile.mkdtemp(prefix="starling-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under :func:`work_root`, unique to this run of a job."""
-    import uuid
-
     return "/".join([work_root(spark), "starling", *parts, uuid.uuid4().hex])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared work folder and read it back.
+
+    Cuts the lineage: later steps read the written rows instead of computing
+    them again, and a lost executor costs only its own running tasks.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme, for code that must touch the local filesystem."""
     if uri.startswith("file://"):

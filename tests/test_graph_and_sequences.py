@@ -54,6 +54,15 @@ def _edges(rows):
     return w
 
 
+def test_long_chain_is_one_component(spark):
+    # The smallest id sits at one end and the others fall towards the other end.
+    ids = [0, *range(999, 0, -1)]
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    got = graph.connected_components(edges).collect()
+    assert len(got) == 1000
+    assert {r.label for r in got} == {0}
+
+
 def test_components_brute_force(spark):
     rows = _posts(spark).select("status_id", "user_id", "reply_to_status_id").collect()
     w = _edges(rows)
