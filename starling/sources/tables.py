@@ -84,9 +84,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: later steps read the written rows instead of computing
     them again, and a lost executor costs only its own running tasks.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path, cleanup = df.sparkSession, work_dir(df.sparkSession, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")  # the shuffles behind a written table are of no more use
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(uri: str) -> str:
