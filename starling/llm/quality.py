@@ -26,16 +26,14 @@ SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 5
 
 #: Rule name -> (bad when, good when), over the fields of :func:`text_traits`.
-RULES: dict[str, tuple[Callable, Callable]] = {
-    "repeats": (lambda t: t.n_repeat_words * 10 > t.n_words, lambda t: t.n_repeat_words == 0),
-    "symbols": (lambda t: t.n_symbols * 5 > t.n_words, lambda t: t.n_symbols * 50 <= t.n_words),
-    "lines": (lambda t: t.n_dup_lines * 3 > t.n_lines, lambda t: t.n_dup_lines == 0),
-    "capitals": (lambda t: t.n_capitals * 2 > t.word_chars, lambda t: t.n_capitals * 5 <= t.word_chars),
-    "shouting": (lambda t: t.n_marks * 4 > t.n_words, lambda t: t.n_marks * 50 <= t.n_words),
-    "word_length": (
-        lambda t: (t.word_chars < t.n_words * 2) | (t.word_chars > t.n_words * 15),
-        lambda t: (t.word_chars >= t.n_words * 3) & (t.word_chars <= t.n_words * 10),
-    ),
+RULES: dict[str, tuple[Callable, Callable | None]] = {
+    "repeats": (lambda t: t.n_repeat_words * 5 > t.n_words, None),
+    "symbols": (lambda t: t.n_symbols * 5 > t.n_words, None),
+    "lines": (lambda t: t.n_dup_lines * 2 > t.n_lines, None),
+    "capitals": (lambda t: t.n_capitals * 2 > t.word_chars, None),
+    "shouting": (lambda t: t.n_marks * 4 > t.n_words, None),
+    "word_length": (lambda t: (t.word_chars < t.n_words * 2) | (t.word_chars > t.n_words * 15), None),
+    "prose": (lambda t: t.n_words < 5, lambda t: (t.n_words >= 50) & ((t.n_symbols + t.n_marks) * 50 <= t.n_words)),
 }
 
 
@@ -117,16 +115,16 @@ def rule_votes(traits: Column) -> Column:
             return traits[name]
 
     t = Fields()
-    return F.struct(*[F.when(bad(t), -1).when(good(t), 1).otherwise(0).alias(r) for r, (bad, good) in RULES.items()])
+    return F.struct(*[(F.when(bad(t), -1).when(good(t), 1) if good else F.when(bad(t), -1)).otherwise(0).alias(r) for r, (bad, good) in RULES.items()])
 
 
-def fit_rules(votes: DataFrame, rounds: int = 25) -> dict:
+def fit_rules(votes: DataFrame, rounds: int = 15) -> dict:
     """How each rule votes on good and on bad texts, by expectation-maximisation.
 
     ``votes`` has one column per rule. Starts from "a text with any bad vote
     is bad" and re-estimates, each round with one aggregate over the pattern
-    counts. Returns ``{"prior": p, rule: {vote: (p_if_good, p_if_bad)}}``;
-    add-one smoothing keeps every probability above zero, also for an empty table.
+    counts. Returns ``{rule: {vote: (p_if_good, p_if_bad)}}``; add-one smoothing
+    keeps every probability above zero, also for an empty table.
     """
     names = list(RULES)
     patterns = stored(votes.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "quality_patterns")
@@ -141,21 +139,20 @@ def fit_rules(votes: DataFrame, rounds: int = 25) -> dict:
         row = weighed.agg(*sums).first()
         g, b = row["g"] or 0.0, row["b"] or 0.0
         share = lambda x, all_: ((x or 0.0) + 1) / (all_ + 3)
-        last = model
         model = {r: {v: (share(row[f"{r}{v}g"], g), share(row[f"{r}{v}b"], b)) for v in (-1, 0, 1)} for r in names}
-        model["prior"] = (g + 1) / (g + b + 2)
         good = quality_probability(model, {r: F.col(r) for r in names})
-        if last and abs(last["prior"] - model["prior"]) < 1e-6:
-            break
     return model
 
 
 def quality_probability(model: dict, votes: dict[str, Column]) -> Column:
-    """Posterior probability that a text with these votes is good."""
-    odds = F.lit(math.log(model["prior"] / (1 - model["prior"])))
+    """Posterior probability that a text with these votes is good.
+
+    Abstentions say nothing, and a text on which all rules abstain has even odds.
+    """
+    odds = F.lit(0.0)
     for r, v in votes.items():
         weight = {k: math.log(a / b) for k, (a, b) in model[r].items()}
-        odds = odds + F.when(v > 0, weight[1]).when(v < 0, weight[-1]).otherwise(weight[0])
+        odds = odds + F.when(v > 0, weight[1]).when(v < 0, weight[-1]).otherwise(0.0)
     return 1 / (1 + F.exp(-odds))
 
 

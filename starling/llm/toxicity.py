@@ -1,13 +1,18 @@
 """Toxic passages by maximum-scoring segment search.
 
-Every word scores its log-odds of standing in a toxic text, smoothed by a
-Dirichlet prior and lowered by a constant so that ordinary text drifts
-downwards. One linear scan over a text finds all maximal segments: runs of
-words that score higher than any of their parts or extensions. By the
-extreme-value law of such segments, ``scale * score - ln(words)`` says how
-surprising the best one is in ordinary text of that length, and a logistic
-curve, fitted on labelled texts that the word scores have not seen, turns
-this into a probability.
+Every word scores its log-odds of standing in a toxic text. The odds are
+smoothed by Dirichlet priors that follow the word's beginnings: a rare word
+is judged by its first six letters, those by the first five, and so on, so
+unseen endings of a known stem count too. A word scores where it first stands
+in a text, as repeating it adds no evidence, and a constant is taken off so
+that ordinary text drifts downwards.
+
+One linear scan over a text finds all maximal segments: runs of words that
+score higher than any of their parts or extensions. By the extreme-value law
+of such segments, ``scale * score - ln(words)`` says how surprising the best
+one is in ordinary text of that length, and a logistic curve, fitted on
+labelled texts that the word scores have not seen, turns this into a
+probability.
 
 Words are counted in hash bins, so the model has a fixed size and each task
 gets it whole.
@@ -15,7 +20,8 @@ gets it whole.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
@@ -26,24 +32,67 @@ from pyspark.sql import types as T
 
 from starling.llm.tokens import by_size
 
-BINS = 1 << 18
+BINS = 1 << 20
+STEMS = (4, 5, 6)
+CACHE_WORDS = 300_000
 #: ASCII punctuation, control characters and blanks part words; A-Z are lower-cased.
 CLEAN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256))
 
 
-def word_bins(text: bytes) -> np.ndarray:
-    """The hash bin of each word of a text, in order."""
-    words = text.translate(CLEAN).split()
-    return np.fromiter(map(crc32, words), np.uint32, len(words)) & np.uint32(BINS - 1)
+def split_words(text: bytes | None) -> list[bytes]:
+    return (text or b"").translate(CLEAN).split()
 
 
-@dataclass(frozen=True)
+def word_bins(words: list[bytes]) -> np.ndarray:
+    """For each word the hash bins of its stems and of itself, a row each; short words repeat their own bin."""
+    levels = [*(np.fromiter((crc32(w[:k]) for w in words), np.uint32, len(words)) for k in STEMS), np.fromiter(map(crc32, words), np.uint32, len(words))]
+    return np.stack(levels, axis=1) & np.uint32(BINS - 1)
+
+
+@dataclass
 class ToxicityModel:
-    scores: np.ndarray
-    scale: float
+    """Counts of toxic and other texts by hash bin, and the curve from segment scores to probabilities."""
+
+    toxic: np.ndarray
+    other: np.ndarray
+    share: float
+    prior: float
+    drift: float
+    scale: float = 1.0
     slope: float = 1.0
     offset: float = 0.0
 
+    def __post_init__(self):
+        self.known: dict[bytes, float] = {}
+
+    def __getstate__(self):
+        return self.__dict__ | {"known": {}}
+
+    def log_odds(self, words: list[bytes]) -> np.ndarray:
+        bins, share = word_bins(words), np.full(len(words), self.share)
+        for k in range(bins.shape[1]):
+            new = np.ones(len(words), bool) if k == 0 else bins[:, k] != bins[:, k - 1]
+            toxic, other = self.toxic[bins[:, k]], self.other[bins[:, k]]
+            share = np.where(new, (toxic + self.prior * share) / (toxic + other + self.prior), share)
+        return np.log(share / (1 - share)) - np.log(self.share / (1 - self.share))
+
+    def word_scores(self, texts: list[bytes | None]) -> Iterator[np.ndarray]:
+        """The scores of each text's words, in order."""
+        split = [split_words(t) for t in texts]
+        if len(self.known) > CACHE_WORDS:
+            self.known = {}
+        new = list(set().union(*split) - self.known.keys())
+        self.known.update(zip(new, self.log_odds(new).tolist(), strict=True))
+        for words in split:
+            scores = np.full(len(words), -self.drift)
+            first = dict(zip(reversed(words), range(len(words) - 1, -1, -1), strict=True))
+            at = np.fromiter(first.values(), np.int64, len(first))
+            scores[at] += np.fromiter(map(self.known.__getitem__, first), np.float64, len(first))
+            yield scores
+
+    def surprise(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return self.scale * best - np.log(np.maximum(words, 1))
+
     def probability(self, surprise: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * surprise + self.offset, -500, 500)))
 
@@ -78,10 +127,6 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return done + [(a, b, h - x) for a, b, x, h in open_]
 
 
-def _surprise(best: float, words: int, scale: float) -> float:
-    return scale * best - float(np.log(max(words, 1)))
-
-
 def _extreme_value_scale(scores: np.ndarray, weight: np.ndarray) -> float:
     """The positive root of ``mean(exp(scale * score)) = 1`` over ordinary words."""
     weight = weight / weight.sum()
@@ -112,28 +157,34 @@ def fit_toxicity(
     known = texts.join(F.broadcast(chosen), key).select("text", "y", (F.pmod("h", F.lit(4)) == 0).alias("later"))
 
     def count(batches):
-        sums = np.zeros((3, BINS), np.int64)  # toxic and other texts with the word, and its uses in other texts
+        sums = np.zeros((2, BINS), np.int64)
         for batch in batches:
             for t, y in zip(batch["text"].to_pylist(), batch["y"].to_pylist(), strict=True):
-                bins = word_bins(t or b"")
-                sums[0 if y else 1, np.unique(bins)] += 1
-                if not y:
-                    np.add.at(sums[2], bins, 1)
+                sums[0 if y else 1, np.unique(word_bins(list(set(split_words(t)))))] += 1
         used = np.flatnonzero(sums.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, sums[:, used])], names=["bin", "toxic", "other", "uses"])
-
-    size = known.where(~F.col("later")).agg(F.count(F.when(F.col("y") != 0, 1)), F.count(F.when(F.col("y") == 0, 1))).first()
-    counted = known.where(~F.col("later")).select("text", "y").mapInArrow(count, "bin long, toxic long, other long, uses long")
-    rows = counted.groupBy("bin").agg(F.sum("toxic"), F.sum("other"), F.sum("uses")).toPandas().to_numpy(np.int64)  # at most BINS rows
-    toxic, other, uses = np.zeros((3, BINS))
-    toxic[rows[:, 0]], other[rows[:, 0]], uses[rows[:, 0]] = rows[:, 1], rows[:, 2], rows[:, 3]
-    share = (size[0] + 1) / (sum(size) + 2)
-    odds = np.log((toxic + prior * share) / (other + prior * (1 - share))) - np.log(share / (1 - share))
-    scores = np.where(toxic + other > 0, odds, 0.0) - drift
-    model = ToxicityModel(scores.astype(np.float32), _extreme_value_scale(scores, uses + 1e-9))
-    points = score_toxicity(known.where("later"), ["y"], model).select("y", F.round("surprise", 1).alias("x"))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, sums[:, used])], names=["bin", "toxic", "other"])
+
+    first, later = known.where(~F.col("later")), known.where("later")
+    size = first.agg(F.count(F.when(F.col("y") != 0, 1)), F.count(F.when(F.col("y") == 0, 1))).first()
+    counted = first.select("text", "y").mapInArrow(count, "bin long, toxic long, other long")
+    rows = counted.groupBy("bin").agg(F.sum("toxic"), F.sum("other")).toPandas().to_numpy(np.int64)  # at most BINS rows
+    toxic, other = np.zeros((2, BINS), np.float32)
+    toxic[rows[:, 0]], other[rows[:, 0]] = rows[:, 1], rows[:, 2]
+    model = ToxicityModel(toxic, other, (size[0] + 1) / (sum(size) + 2), prior, drift)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def ordinary(batches):
+        for batch in by_size(batches):
+            values, n = np.unique(np.round(np.concatenate(list(shared.value.word_scores(batch["text"].to_pylist()))), 1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], names=["score", "n"])
+
+    seen = later.where("y = 0").select("text").mapInArrow(ordinary, "score double, n long").groupBy("score").agg(F.sum("n")).toPandas().to_numpy(float)
+    if len(seen):
+        model.scale = _extreme_value_scale(seen[:, 0], seen[:, 1])
+    points = score_toxicity(later, ["y"], model).select("y", F.round("surprise", 1).alias("x"))
     table = points.groupBy("x").agg(F.sum(F.when(F.col("y") != 0, 1).otherwise(0)).alias("pos"), F.count(F.lit(1)).alias("n")).toPandas()
-    return ToxicityModel(model.scores, model.scale, *_logistic(*(table[c].to_numpy(float) for c in ("x", "pos", "n"))))
+    slope, offset = _logistic(*(table[c].to_numpy(float) for c in ("x", "pos", "n")))
+    return replace(model, slope=slope, offset=offset)
 
 
 def _logistic(x: np.ndarray, positive: np.ndarray, n: np.ndarray) -> tuple[float, float]:
@@ -164,13 +215,13 @@ def score_toxicity(docs: DataFrame, keep: list[str], model: ToxicityModel, text:
     def run(batches):
         m = shared.value
         for batch in by_size(batches, "__text"):
-            surprise, passages = [], []
-            for t in batch["__text"].to_pylist():
-                scores = m.scores[word_bins(t or b"")]
+            sizes, best, passages = [], [], []
+            for scores in m.word_scores(batch["__text"].to_pylist()):
                 found = maximal_segments(scores)
-                surprise.append(_surprise(max((s for _, _, s in found), default=0.0), len(scores), m.scale))
-                passages.append([{"start": a, "end": b, "score": s} for a, b, s in found if _surprise(s, len(scores), m.scale) > 3])
-            surprise = np.array(surprise)
+                sizes.append(len(scores))
+                best.append(max((s for _, _, s in found), default=0.0))
+                passages.append([{"start": a, "end": b, "score": s} for a, b, s in found if m.surprise(s, len(scores)) > 3])
+            surprise = m.surprise(np.array(best), np.array(sizes))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(m.probability(surprise)), pa.array(surprise), pa.array(passages, arrow)], names=schema.names)
 
     return chosen.mapInArrow(run, schema)

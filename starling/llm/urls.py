@@ -48,7 +48,7 @@ def listed_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def mine_block_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.8) -> list[tuple[str, ...]]:
+def mine_block_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.7) -> list[tuple[str, ...]]:
     """Token combinations that predict "block", shortest first.
 
     ``labelled`` has ``tokens`` and ``blocked``. A rule's tokens and "block"
@@ -85,7 +85,8 @@ def judge_urls(pages: DataFrame, keep: list[str], rules: dict[str, str], url: st
     """The ``keep`` columns, ``host``, ``path``, ``rule`` and ``verdict`` of each row.
 
     ``rules`` maps listed rules to "block" or "allow". URLs that a rule fits
-    get its verdict and teach the mined rules, which judge all others. NULL
+    get its verdict, and what is common to the blocked ones among all URLs
+    becomes the mined rules, which judge the others. NULL
     URLs and URLs without ``://`` have an empty host and path and are allowed.
     Repeated rows are judged alike.
     """
@@ -96,6 +97,6 @@ def judge_urls(pages: DataFrame, keep: list[str], rules: dict[str, str], url: st
     for rule, what in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(what)).otherwise(verdict)
     listed = judged.withColumn("verdict", verdict)
-    mined = mine_block_rules(listed.select("tokens", (F.col("verdict") == "block").alias("blocked")))
+    mined = mine_block_rules(listed.select("tokens", F.coalesce(F.col("verdict") == "block", F.lit(False)).alias("blocked")))
     own = F.when(matches_rule(F.coalesce("tokens", F.array().cast("array<string>")), mined), "block").otherwise("allow")
     return listed.select(*[F.col(f"`{c}`") for c in keep], "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"))

@@ -1,5 +1,6 @@
 """Encoding, packing and separator search against a public tokenizer and plain loops."""
 
+import bisect
 import hashlib
 import random
 import zlib
@@ -61,9 +62,20 @@ def test_pieces_fill_sequences_without_gaps(spark, coder, prose):
     assert len(by_sequence) <= 1.05 * sum(r.length for r in rows) / 256 + 1
 
 
+def _one_by_one(counts, capacity):
+    """Sequences that best-fit opens when it places the items singly, longest first."""
+    gaps, opened = [], 0
+    for length in sorted(counts, reverse=True):
+        for _ in range(counts[length]):
+            at = bisect.bisect_left(gaps, length)
+            opened += at == len(gaps)
+            bisect.insort(gaps, (gaps.pop(at) if at < len(gaps) else capacity) - length)
+    return opened
+
+
 def test_moves_place_every_item_once():
     rng = random.Random(2)
-    counts = {n: rng.randint(1, 500) for n in rng.sample(range(1, 2049), 600)}
+    counts = {n: rng.randint(1, 30) for n in rng.sample(range(1, 2049), 600)}
     moves = packing.best_fit_moves(counts, 2048)
     used = {}
     for length, start, end, first, offset in moves:
@@ -73,8 +85,7 @@ def test_moves_place_every_item_once():
     for places in used.values():
         places.sort()
         assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:])) and sum(places[-1]) <= 2048
-    total = sum(n * c for n, c in counts.items())
-    assert len(used) <= 1.01 * total / 2048 + 1
+    assert len(used) == _one_by_one(counts, 2048)
     assert packing.best_fit_moves({}, 2048) == []
 
 
