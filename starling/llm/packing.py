@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from starling.sources.tables import stored
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+@lru_cache(maxsize=1)
 def _encoder(path: str):
     import tiktoken
 

@@ -239,12 +239,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, index
 
     def cut(batches):
         for batch in by_size(batches):
-            out = []
-            for data, marks in zip(batch["text"].to_pylist(), batch["__marks"].to_pylist(), strict=True):
+            out, marks = [], batch["__marks"]
+            ends, low, high = marks.offsets.to_numpy(), *(marks.values.field(c).to_numpy() for c in ("low", "high"))
+            for data, a, b in zip(batch["text"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                 change = np.zeros(len(data) + 1, np.int64)
-                if marks:
-                    np.add.at(change, [m["low"] for m in marks], 1)
-                    np.add.at(change, [m["high"] + length for m in marks], -1)
+                np.add.at(change, low[a:b], 1)
+                np.add.at(change, high[a:b] + length, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))).tolist()
                 spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]
