@@ -162,7 +162,9 @@ class SuffixIndex:
         entries = reduce(DataFrame.unionByName, [level for _, level in self.levels])
         twice = (F.min("key") != F.max("key")) | (F.min("at") != F.max("at"))
         shared = entries.groupBy("gram").agg(twice.alias("twice"), (F.min("context") != F.max("context")).alias("mixed"))
-        near = stored(entries.join(shared.where("twice").select("gram", "mixed"), "gram"), "suffix_neighbours")
+        # Stored by itself, so that the join below may split the entries of a frequent suffix.
+        shared = stored(shared.where("twice").select("gram", "mixed"), "suffix_shared")
+        near = stored(entries.join(shared, "gram"), "suffix_neighbours")
         # One row for each different context of a shared suffix, and whether all of it repeats.
         one = F.min_by(F.struct("at", "low", "high"), "key")
         contexts = near.where("mixed").groupBy("gram", "context").agg(twice.alias("whole"), F.min("key").alias("key"), one.alias("place"))
