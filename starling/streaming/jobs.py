@@ -271,7 +271,7 @@ def export_ingest_stream(export_files: DataFrame, job: StreamJob, trigger: str =
         recs.write.mode("overwrite").parquet(staged)
         recs = batch.sparkSession.read.parquet(staged)
         write_batch(ingest_rows(recs).withColumn("path", F.col("source_file")).withColumn(
-            "path", F.regexp_replace("path", "!.*$", "")
+            "path", F.regexp_replace("path", r"(?i)^(.*?\.zip)!.*$", "$1")
         ), posts_t, batch_id)
         write_batch(quarantined(recs), quarantine_t, batch_id)
 
