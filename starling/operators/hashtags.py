@@ -135,3 +135,24 @@ def top_hashtags(posts: DataFrame, top: int = 20) -> DataFrame:
     ranked = counts.orderBy(F.col("occurrences_estimate").desc(), F.col("hashtag").asc()).limit(top)
     w = Window.orderBy(F.col("occurrences_estimate").desc(), F.col("hashtag").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "hashtag", "occurrences_estimate")
+
+
+def user_hashtag_affinity(posts: DataFrame) -> DataFrame:
+    """Per user and tag: uses, lift over all users' use of the tag, and the lift's rank for that user.
+
+    Lift is the tag's share of the user's tags divided by its share of all
+    tags. Within a user it orders as uses / all uses does, and equal ratios
+    of whole numbers divide to equal doubles, so ties rank alike.
+    """
+    tags = posts.where(F.col("user_id").isNotNull()).select("user_id", F.explode(hashtags("text")).alias("hashtag"))
+    used = tags.groupBy("user_id", "hashtag").agg(F.count(F.lit(1)).alias("uses"))
+    per_user = used.groupBy("user_id").agg(F.sum("uses").alias("by_user"))
+    per_tag = used.groupBy("hashtag").agg(F.sum("uses").alias("by_all"))
+    total = per_tag.agg(F.coalesce(F.sum("by_all"), F.lit(0))).first()[0]
+    rank = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc(F.col("uses") / F.col("by_all"))))
+    return (
+        used.join(per_user, "user_id")
+        .join(per_tag, "hashtag")
+        .withColumn("lift_rank", rank)
+        .select("user_id", "hashtag", "uses", (F.col("uses") * F.lit(total) / (F.col("by_user") * F.col("by_all"))).alias("lift"), "lift_rank")
+    )

@@ -148,6 +148,10 @@ def hashtag_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashtags.hashtag_first_seen(read_posts(spark, base_dir))
 
 
+def user_hashtag_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hashtags.user_hashtag_affinity(read_posts(spark, base_dir))
+
+
 # ---- quality and time ------------------------------------------------------
 
 
