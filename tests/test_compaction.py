@@ -4,6 +4,7 @@ Landing keys and bodies are made up for the test; file n has body 'id\\n<n>\\n'.
 """
 
 import datetime as dt
+import gzip
 import os
 
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from starling.plans.compaction_job import read_archives, run_hourly_compaction
 
 SCHEMA = "version_id bigint, path string, modified_at timestamp, size_bytes bigint, is_delete_marker boolean, body string"
 ARCH_SCHEMA = "archive_key string, modified_at timestamp, size_bytes bigint"
-DIR = "source/customer_new_customer_event/2021-09-01"
-T0 = dt.datetime(2021, 9, 1, 10, 0)
+DIR = "source/parcel_scanned/2022-11-07"
+T0 = dt.datetime(2022, 11, 7, 10, 0)
 
 
 def _v(vid, name, minutes, body=None, marker=False):
@@ -22,11 +23,11 @@ def _v(vid, name, minutes, body=None, marker=False):
 
 
 FIRST = [
-    _v(1, "07_00_file_123.csv", 0),
-    _v(2, "07_15_file_124.csv", 1),
-    _v(3, "07_27_file_125.csv", 2),
-    _v(4, "07_50_file_126.csv", 3),
-    _v(5, "08_15_file_127.csv", 4),
+    _v(1, "07_00_file_583.csv", 0),
+    _v(2, "07_12_file_584.csv", 1),
+    _v(3, "07_33_file_585.csv", 2),
+    _v(4, "07_48_file_586.csv", 3),
+    _v(5, "08_21_file_587.csv", 4),
 ]
 
 
@@ -53,9 +54,9 @@ def _files(root):
 def test_first_run_keeps_every_file(spark, scratch):
     root = f"{scratch}/archives"
     res = _run(spark, FIRST, root)
-    assert _contents(spark, root) == {"07": "id\n123\nid\n124\nid\n125\nid\n126\n", "08": "id\n127\n"}
+    assert _contents(spark, root) == {"07": "id\n583\nid\n584\nid\n585\nid\n586\n", "08": "id\n587\n"}
     report = {r.hour: r for r in res.hours.collect()}
-    assert report["07"].file_count == 4 and report["07"].target_key.endswith("/2021-09-01/07.csv.gz")
+    assert report["07"].file_count == 4 and report["07"].target_key.endswith("/2022-11-07/07.csv.gz")
     assert report["07"].content == _contents(spark, root)["07"]
 
 
@@ -63,12 +64,12 @@ def test_late_file_rebuilds_only_its_hour_and_replay_is_harmless(spark, scratch)
     root = f"{scratch}/archives"
     _run(spark, FIRST, root)
     before = _files(root)
-    late = FIRST + [_v(6, "07_05_file_128.csv", 60)]
+    late = FIRST + [_v(6, "07_05_file_588.csv", 60)]
     cutoff = T0 + dt.timedelta(minutes=60)
     _run(spark, late, root, since=cutoff)
     got = _contents(spark, root)
-    assert got["07"] == "id\n123\nid\n128\nid\n124\nid\n125\nid\n126\n"
-    assert got["08"] == "id\n127\n"
+    assert got["07"] == "id\n583\nid\n588\nid\n584\nid\n585\nid\n586\n"
+    assert got["08"] == "id\n587\n"
     after = _files(root)
     hour8 = [p for p in before if "/hour=08/" in p]
     assert hour8 and all(p in after and after[p] == before[p] for p in hour8)
@@ -76,6 +77,16 @@ def test_late_file_rebuilds_only_its_hour_and_replay_is_harmless(spark, scratch)
     assert _contents(spark, root) == got
 
 
+def test_hour_that_becomes_empty_gets_an_empty_archive(spark, scratch):
+    root = f"{scratch}/archives"
+    _run(spark, FIRST, root)
+    rewritten = FIRST + [_v(6, "08_21_file_587.csv", 70, body="")]
+    res = _run(spark, rewritten, root, since=T0 + dt.timedelta(minutes=70))
+    assert [(r.hour, r.content) for r in res.hours.collect()] == [("08", "")]
+    assert _contents(spark, root) == {"07": "id\n583\nid\n584\nid\n585\nid\n586\n", "08": ""}
+    assert [gzip.open(p).read() for p in _files(root) if "/hour=08/" in p] == [b""]
+
+
 def test_cutoff_is_inclusive_and_nothing_new_writes_nothing(spark, scratch):
     root = f"{scratch}/archives"
     _run(spark, FIRST, root)
@@ -97,10 +108,10 @@ def test_rejects_and_deleted_file_guard(spark, scratch):
     root = f"{scratch}/archives"
     rows = FIRST + [
         (7, f"{DIR}/notes.csv", T0, 3, False, "x\n"),
-        (8, f"{DIR}/07_00_file_123.csv", T0 + dt.timedelta(minutes=90), 0, True, None),
-        _v(9, "07_40_file_129.csv", 95),
+        (8, f"{DIR}/07_00_file_583.csv", T0 + dt.timedelta(minutes=90), 0, True, None),
+        _v(9, "07_40_file_589.csv", 95),
     ]
-    archives = [("target/customer_new_customer_event/2021-09-01/07.csv.gz", T0 + dt.timedelta(minutes=30), 10)]
+    archives = [("target/parcel_scanned/2022-11-07/07.csv.gz", T0 + dt.timedelta(minutes=30), 10)]
     res = _run(spark, rows, root, archives=archives)
     assert [(r.path, r.reason) for r in res.rejects.collect()] == [(f"{DIR}/notes.csv", "hour")]
     assert [(r.hour, r.deleted_files) for r in res.guarded.collect()] == [("07", 1)]
