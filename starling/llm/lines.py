@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE = r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|</?(?:a|b|i|u|em|strong|span|small|code)\b[^>]*>"
-BREAKS = r"\s*(?:<[^>]*>|\n)\s*"
+INLINE = r"(?is)<(?:script\b.*?</script>|style\b.*?</style>|!--.*?-->|/?(?:a|b|i|u|em|strong|span|small|code)\b[^>]*>)"
+BREAKS = r"(?:<[^>]*>|\n)\s*"
 
 
 def url_host(url: Column) -> Column:

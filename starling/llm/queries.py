@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import lines, neighbours, packing, quality, simhash, suffixes, tokens, toxicity, urls
-from starling.sources.tables import read_table
+from starling.sources.tables import read_table, stored
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -54,7 +54,7 @@ def page_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The text of every page without the lines that its host repeats on many pages."""
     pages = read_table(spark, base_dir, "pages")
     texts = pages.select("page_id", lines.url_host(F.col("url")).alias("host"), lines.html_text(F.col("html")).alias("text"))
-    return lines.drop_site_boilerplate(texts, "host")
+    return lines.drop_site_boilerplate(stored(texts, "page_texts"), "host")  # pages are parsed once
 
 
 def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
