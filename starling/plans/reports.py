@@ -20,6 +20,7 @@ from starling.sources.tables import (
     read_export_files,
     read_landing_objects,
     read_posts,
+    stored,
     work_dir,
 )
 
@@ -322,31 +323,35 @@ def hourly_compaction(spark: SparkSession, base_dir: str, since=None, archive_ro
     return res.hours
 
 
-def hourly_compaction_header_once(spark: SparkSession, base_dir: str, since=None) -> DataFrame:
+def hourly_compaction_header_once(spark: SparkSession, base_dir: str, since=None, archive_root: str | None = None) -> DataFrame:
     """Hourly compaction keeping only the first file's header line per archive."""
-    root = work_dir(spark, "hourly_compaction_header_once")
+    root = archive_root or work_dir(spark, "hourly_compaction_header_once")
     res = compaction_job.run_hourly_compaction(
         read_landing_objects(spark, base_dir), read_archive_objects(spark, base_dir), f"{root}/archives", since, header="once"
     )
     return res.hours
 
 
-def late_file_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild the archives of hours that received files after they were archived."""
-    objects = read_landing_objects(spark, base_dir)
-    late = compaction.late_file_merge(objects, read_archive_objects(spark, base_dir))
-    root = work_dir(spark, "late_file_merge")
-    compaction_job.write_hour_archives(current_files_in_hours(objects, late), f"{root}/archives")
+def late_file_merge(spark: SparkSession, base_dir: str, archive_root: str | None = None) -> DataFrame:
+    """Rebuild the archives of hours that received files after they were archived.
+
+    Archives of hours whose archived files were deleted stay as they are.
+    """
+    objects, archives = read_landing_objects(spark, base_dir), read_archive_objects(spark, base_dir)
+    late = compaction.late_file_merge(objects, archives)
+    safe = late.select(*landing.HOUR_KEY).join(landing.deleted_file_guard(objects, archives), landing.HOUR_KEY, "left_anti")
+    root = archive_root or work_dir(spark, "late_file_merge")
+    compaction_job.write_hour_archives(current_files_in_hours(objects, safe), f"{root}/archives")
     return late
 
 
-def compaction_resume_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+def compaction_resume_after_stop(spark: SparkSession, base_dir: str, archive_root: str | None = None) -> DataFrame:
     """After failed or skipped runs, rebuild every hour touched since the first of them."""
     objects = read_landing_objects(spark, base_dir)
     out = compaction.compaction_resume_after_stop(
         read_compaction_runs(spark, base_dir), objects, read_archive_objects(spark, base_dir)
     )
-    root = work_dir(spark, "compaction_resume")
+    root = archive_root or work_dir(spark, "compaction_resume")
     compaction_job.write_hour_archives(current_files_in_hours(objects, out), f"{root}/archives")
     return out
 
@@ -355,8 +360,13 @@ def csv_multiline_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.csv_multiline_scan(read_export_files(spark, base_dir))
 
 
-def zip_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    return exports.zip_csv_scan(read_export_files(spark, base_dir))
+def zip_csv_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows of zipped CSV files; archives that cannot be read are listed in ``<out_dir>/unreadable``."""
+    zips = read_export_files(spark, base_dir).where("endswith(path, '.zip')")
+    records = stored(exports.export_records(zips), "zip_records")
+    out = out_dir or work_dir(spark, "zip_csv_scan")
+    exports.unreadable_archives(records).write.mode("overwrite").parquet(f"{out}/unreadable")
+    return exports.zip_rows(records)
 
 
 def export_file_report(spark: SparkSession, base_dir: str) -> DataFrame:

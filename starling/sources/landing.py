@@ -78,15 +78,14 @@ def current_files_in_hours(objects: DataFrame, hours: DataFrame, with_body: bool
     return valid_current_files(scoped, with_body=with_body)
 
 
+def valid_versions_and_markers(objects: DataFrame) -> DataFrame:
+    """Every version whose path is a valid landing key, delete markers included."""
+    return objects.withColumns(landing_parts("path")).where("valid").drop("valid", "reason")
+
+
 def valid_versions(objects: DataFrame) -> DataFrame:
     """Every non-marker version whose path is a valid landing key."""
-    parts = landing_parts("path")
-    return (
-        objects.where(~F.col("is_delete_marker"))
-        .withColumns(parts)
-        .where("valid")
-        .drop("valid", "reason")
-    )
+    return valid_versions_and_markers(objects.where(~F.col("is_delete_marker")))
 
 
 def archives_by_hour(archives: DataFrame) -> DataFrame:

@@ -321,7 +321,8 @@ def compaction_stream(
     Each batch appends its versions to a stored version log, then rebuilds
     the archives of the hours its paths fall in from every current file of
     those hours (so files of any lateness, rewrites and new events are
-    handled). Hours whose already-archived files were deleted are refused.
+    handled). Hours whose already-archived files were deleted are refused and
+    listed in the ``refused`` table; paths that name no hour go to ``rejects``.
     """
     versions, hours_t, marks = job.table("versions"), job.table("hours"), job.table("marks")
     archive_root = job.table("archives")
@@ -335,7 +336,9 @@ def compaction_stream(
         day = F.coalesce(F.concat(F.lit("d"), parts["event_date"]), F.lit("invalid"))
         write_batch(batch.withColumn("day", day), versions, batch_id, partition_by="day")
         mine = spark.read.parquet(f"{versions}/batch={batch_id:020d}")
-        touched = mine.withColumns(parts).where("valid").select(*HOUR_KEY).distinct()
+        keyed = mine.withColumns(parts)
+        write_batch(keyed.where(~F.col("valid")).select("path", "reason", "modified_at", "size_bytes"), job.table("rejects"), batch_id)
+        touched = keyed.where("valid").select(*HOUR_KEY).distinct()
         days = [r[0] for r in mine.where(F.col("day") != "invalid").select("day").distinct().collect()]
         log = (
             read_log(spark, versions, LANDING_SCHEMA + ", day string")
@@ -343,6 +346,7 @@ def compaction_stream(
             .drop("batch", "day")
         )
         refused = deleted_file_guard(log, archives).select(*HOUR_KEY)
+        write_batch(touched.join(refused, HOUR_KEY, "left_semi"), job.table("refused"), batch_id)
         rebuild = touched.join(refused, HOUR_KEY, "left_anti")
         files = current_files_in_hours(log, rebuild)
         write_hour_archives(files, archive_root)
