@@ -202,14 +202,15 @@ class WordCache:
 
     A text may be cut before every single blank that a non-blank follows: no
     token crosses such a place. ``value`` turns a word's ids into what the
-    caller wants to join per text. The cache is emptied when it holds
-    CACHE_WORDS words; words over 64 characters are never kept.
+    caller wants to join per text. Once the cache holds CACHE_WORDS words, a
+    new one is begun, which takes over the words that are met again; the rest
+    go when that one is full too. Words over 64 characters are never kept.
     """
 
     ODD = re.compile(r" [\s\x00]| \Z")
 
     def __init__(self, encode_words, value):
-        self.encode_words, self.value, self.known = encode_words, value, {}
+        self.encode_words, self.value, self.known, self.older = encode_words, value, {}, {}
 
     def texts(self, texts: list[str]) -> Iterator[list]:
         """For each text, the values of its words in order."""
@@ -221,8 +222,11 @@ class WordCache:
                 first, *rest = t.split(" ") if t else [None]
                 split.append([] if first is None else ["\0" + first, *rest])
         if len(self.known) > CACHE_WORDS:
-            self.known = {}
-        new = list(set().union(*split) - self.known.keys())
+            self.known, self.older = {}, self.known
+        unknown = set().union(*split) - self.known.keys()
+        again = unknown & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(unknown - again)
         self.known.update(zip(new, map(self.value, self.encode_words([w[1:] if w[0] == "\0" else " " + w for w in new])), strict=True))
         for words in split:
             yield list(map(self.known.__getitem__, words))
