@@ -11,11 +11,6 @@ os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(ROOT), os.environ.g
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
-def data_dir(name: str) -> str:
-    """A folder of input tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -5,7 +5,7 @@ import gzip
 from hashlib import sha256
 from pathlib import Path
 
-from conftest import data_dir
+from oracle import data_dir
 from starling.plans import reports
 from starling.plans.archives import audit_archives, publish_archives
 from starling.sources.exports import export_file_report

@@ -5,8 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from oracle import spark_rows
+from oracle import data_dir, spark_rows
 from starling.operators import activity, handles, replies
 from starling.sources.files import landing_files_modified_since, landing_manifest, read_export_csv
 from starling.sources.tables import POST_COLUMNS

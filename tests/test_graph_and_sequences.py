@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle import data_dir
 from starling.operators import graph
 from starling.operators.sequence import split_lag, split_row_number, split_running_sum
 

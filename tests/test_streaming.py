@@ -7,8 +7,7 @@ arrival order that puts later days first, so rows arrive out of time order.
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from oracle import spark_rows
+from oracle import data_dir, spark_rows
 from starling.operators import activity, handles, replies
 from starling.streaming import jobs
 

@@ -1,7 +1,6 @@
 """Streams over a table give the same rows whether it is one file or a folder of part files."""
 
-from conftest import data_dir
-from oracle import spark_rows
+from oracle import data_dir, spark_rows
 from starling.streaming import queries
 
 
