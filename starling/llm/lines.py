@@ -38,17 +38,15 @@ def html_text(html: Column) -> Column:
     return F.array_join(F.array_remove(lines, ""), "\n")
 
 
-def drop_site_boilerplate(
-    pages: DataFrame, site: str, text: str = "text", ratio: float = 0.1, least_pages: int = 10
-) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: float = 0.1) -> DataFrame:
     """``pages`` with boilerplate lines taken out of ``text``, and ``removed_lines`` added.
 
     A line (trimmed of blanks) is dropped where it occurs on more than
-    ``ratio`` of its site's distinct page texts and on at least
-    ``least_pages`` of them. Exact copies of a page count once, so a page that
-    was crawled often is no boilerplate. NULL sites form one site of their own;
-    NULL texts stay NULL; empty lines always stay. Every input row gives one
-    output row.
+    ``ratio`` of its site's distinct page texts, and on two of them at least,
+    as one page repeats nothing. Exact copies of a page count once, so a page
+    that was crawled often is no boilerplate. NULL sites form one site of their
+    own; NULL texts stay NULL; empty lines always stay. Every input row gives
+    one output row.
     """
     body = F.col(f"`{text}`")
     where = F.coalesce(F.xxhash64(F.col(f"`{site}`")), F.lit(0))
@@ -57,7 +55,7 @@ def drop_site_boilerplate(
     own = pages.where(body.isNotNull()).select(where.alias("s"), F.xxhash64(body).alias("p"), F.array_distinct(hashes(body)).alias("l"))
     totals = own.select("s", "p").distinct().groupBy("s").agg(F.count(F.lit(1)).alias("pages"))
     seen = own.select("s", "p", F.explode("l").alias("line")).where(F.col("line") != blank).distinct()
-    common = seen.groupBy("s", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages)
+    common = seen.groupBy("s", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     boilerplate = (
         common.join(totals, "s")
         .where(F.col("n") > ratio * F.col("pages"))

@@ -143,11 +143,21 @@ def test_boilerplate_is_relative_to_its_site(spark):
     for r in lines.drop_site_boilerplate(docs, "site", ratio=0.3).collect():
         got[r.id].append((r.text, r.removed_lines))
     assert got[3] == [("own 3\n", 2)]
-    assert got[101] == [("menu\nown 1", 0)]
+    assert got[101] == [("own 1", 1)]
     assert got[200] == [(None, 0)] and got[201] == [("", 0)]
     assert got[202] == [("", 1)] * 2
 
 
+def test_small_sites_lose_their_boilerplate(spark):
+    rows = [(i, "three", f"own {i}\nfooter") for i in range(3)] + [(10, "one", "own\nfooter"), (11, "one", "own\nfooter")]
+    rows += [(20 + i, "thirty", f"own {i}\nfooter" if i < 3 else f"own {i}\n{'rare' if i < 6 else i}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "id long, site string, text string")
+    got = {r.id: r.text for r in lines.drop_site_boilerplate(docs, "site").collect()}
+    assert [got[i] for i in range(3)] == ["own 0", "own 1", "own 2"]
+    assert got[10] == got[11] == "own\nfooter"  # copies of a single page
+    assert got[20] == "own 0\nfooter" and got[24] == "own 4\nrare"  # on a tenth of the pages, not on more
+
+
 def test_page_text(spark):
     page = "<html><style>p{}</style><script>var a='<p>';</script><p>One <b>bold</b> word</p><!-- x --><div>Two<br>Three</div></html>"
     row = spark.createDataFrame([(page, "HTTPS://Www.Example.NET:80/a?b")], "h string, u string")
