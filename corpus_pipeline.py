@@ -38,14 +38,15 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one row of each group of near-duplicates: the one with the smallest id.
 
-    Documents without an id stay only where their whole group has none; rows
-    that share an id stay or go together.
+    Rows without an id come last, and of rows that share an id one stays.
     """
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")  # numbers must not change between reads
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("__row").alias("row"))
+    groups = simhash.near_duplicates(rows.select(order.alias("order"), "text"), "order")
+    first = groups.where(F.col("order.row") == F.col("component_id.row")).select(F.col("order.row").alias("__row"))
+    return rows.join(first, "__row", "left_semi").drop("__row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
