@@ -3,9 +3,9 @@
 Every word scores its log-odds of standing in a toxic text. The odds are
 smoothed by Dirichlet priors that follow the word's beginnings: a rare word
 is judged by its first six letters, those by the first five, and so on, so
-unseen endings of a known stem count too. A word scores where it first stands
-in a text, as repeating it adds no evidence, and a constant is taken off so
-that ordinary text drifts downwards.
+unseen endings of a known stem count too. A word scores wherever it stands, so
+a passage is found however often its words stood before, and a constant is
+taken off so that ordinary text drifts downwards.
 
 One linear scan over a text finds all maximal segments: runs of words that
 score higher than any of their parts or extensions. By the extreme-value law
@@ -84,11 +84,7 @@ class ToxicityModel:
         new = list(set().union(*split) - self.known.keys())
         self.known.update(zip(new, self.log_odds(new).tolist(), strict=True))
         for words in split:
-            scores = np.full(len(words), -self.drift)
-            first = dict(zip(reversed(words), range(len(words) - 1, -1, -1), strict=True))
-            at = np.fromiter(first.values(), np.int64, len(first))
-            scores[at] += np.fromiter(map(self.known.__getitem__, first), np.float64, len(first))
-            yield scores
+            yield np.fromiter(map(self.known.__getitem__, words), np.float64, len(words)) - self.drift
 
     def surprise(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
         return self.scale * best - np.log(np.maximum(words, 1))

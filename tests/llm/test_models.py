@@ -79,6 +79,20 @@ def test_toxicity_on_held_out_texts(spark, prose):
     assert toxicity.score_toxicity(docs, ["doc_id"], blank).count() == 602
 
 
+def test_a_toxic_passage_is_found_again(prose):
+    counts = np.zeros((2, toxicity.BINS), np.float32)
+    insults = [b"nasty", b"rotten", b"vile", b"awful"]  # made up for this test
+    counts[0, np.unique(toxicity.word_bins(insults))] = 50
+    plain = prose(3000).encode().split()
+    counts[1, np.setdiff1d(toxicity.word_bins(plain), toxicity.word_bins(insults))] = 50
+    model = toxicity.ToxicityModel(*counts, share=0.2, prior=4.0, drift=0.5)
+    text = b" ".join(plain[:500] + insults + plain[500:900] + insults + plain[900:])
+    (scores,) = model.word_scores([text])
+    found = toxicity.maximal_segments(scores)
+    assert [(a, b) for a, b, _ in found] == [(500, 504), (904, 908)]
+    assert abs(found[0][2] - found[1][2]) < 1e-9
+
+
 def test_url_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"}
     given = {
