@@ -14,16 +14,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starling.sources.tables import local_path
+
 CHUNK = 1024
+BLOCKS = "file string, block long, data binary"
+
+
+def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = 4 << 20, id_bytes: int = 2) -> DataFrame:
+    """(file, block, data) of binary token files of any length; every task reads only its own byte ranges.
+
+    Files on a mounted disk are read in blocks of ``block_bytes``, a multiple of
+    ``id_bytes``. In other stores see :func:`_stored_blocks`.
+    """
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length")  # lists files, reads none
+    mounted = F.col("file").startswith("file:")
+    ranges = files.where(mounted).select("file", F.explode(F.sequence(F.lit(0), F.floor(F.greatest(F.col("length") - 1, F.lit(0)) / block_bytes))).alias("block"))
+    tasks = max(spark.sparkContext.defaultParallelism, ranges.count() // 16)
+
+    def read(batches):
+        for batch in batches:
+            for file, block in zip(*(batch[c].to_pylist() for c in ("file", "block")), strict=True):
+                with open(local_path(file), "rb") as f:
+                    f.seek(block * block_bytes)
+                    yield pa.RecordBatch.from_pydict({"file": [file], "block": [block], "data": [f.read(block_bytes)]})
+
+    blocks = ranges.repartition(tasks).mapInArrow(read, BLOCKS)
+    for file, length in files.where(~mounted & (F.col("length") > 0)).collect():
+        blocks = blocks.unionByName(_stored_blocks(spark, file, length, block_bytes, id_bytes))
+    return blocks
 
 
-def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = 4 << 20) -> DataFrame:
-    """(file, block, data) of binary token files, each up to 2 GB long."""
-    files = spark.read.format("binaryFile").load(path)
-    blocks = F.sequence(F.lit(0), F.floor(F.greatest(F.col("length") - 1, F.lit(0)) / block_bytes).cast("int"))
-    return files.select(F.col("path").alias("file"), "content", F.explode(blocks).alias("block")).select(
-        "file", F.col("block").cast("long"), F.expr(f"substring(content, block * {block_bytes} + 1, {block_bytes})").alias("data")
+def _stored_blocks(spark: SparkSession, file: str, length: int, block_bytes: int, id_bytes: int) -> DataFrame:
+    """The blocks of one file in any store that Spark reads.
+
+    Hadoop splits a file only into records of one size, so a block is the
+    largest part up to ``block_bytes`` that divides the file; a file whose
+    length has small divisors only is read in many small blocks.
+    """
+    ids = length // id_bytes
+    size = id_bytes * next(n for n in range(max(1, min(ids, block_bytes // id_bytes)), 0, -1) if ids % n == 0)
+    records = spark.sparkContext.newAPIHadoopFile(
+        file, "org.apache.spark.input.FixedLengthBinaryInputFormat", "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.BytesWritable",
+        conf={"org.apache.spark.input.FixedLengthBinaryInputFormat.recordLength": str(size)},
     )
+    return spark.createDataFrame(records.map(lambda r: (file, r[0], bytearray(r[1]))), BLOCKS)
 
 
 def count_document_tokens(blocks: DataFrame, separator: int, dtype: str = "<u2") -> DataFrame:

@@ -123,3 +123,22 @@ def test_reads_token_files(spark, tmp_path):
     blocks = separators.read_token_blocks(spark, str(tmp_path), block_bytes=8)
     assert blocks.count() == 3
     assert [tuple(r)[1:] for r in separators.count_document_tokens(blocks, 7).orderBy("start").collect()] == [(0, 6), (7, 3)]
+
+
+def test_reads_parts_of_token_files(spark, tmp_path):
+    with open(tmp_path / "long.bin", "wb") as f:  # over 2 GB, nearly all of it a hole
+        f.seek((2 << 30) + 6)
+        f.write(np.array([7, 5], "<u2").tobytes())
+    blocks = separators.read_token_blocks(spark, str(tmp_path), block_bytes=64 << 20)
+    assert blocks.rdd.getNumPartitions() > 1
+    ends = [tuple(r)[1:] for r in separators.count_document_tokens(blocks, 7).orderBy("start").collect()]
+    assert ends == [(0, (1 << 30) + 3), ((1 << 30) + 4, 1)]
+
+
+def test_reads_token_files_of_other_stores(spark, tmp_path):
+    for n in (30, 7, 1):
+        ids = np.arange(n, dtype="<u2")
+        (tmp_path / f"{n}.bin").write_bytes(ids.tobytes())
+        rows = separators._stored_blocks(spark, f"file:{tmp_path}/{n}.bin", 2 * n, 16, 2).orderBy("block").collect()
+        assert b"".join(r.data for r in rows) == ids.tobytes()
+        assert max(len(r.data) for r in rows) <= 16
