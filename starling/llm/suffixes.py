@@ -8,7 +8,7 @@ all strings that chose it, and carries a hash of everything they cover.
 
 The arrays form a logarithmic family: a new batch becomes a level of its own,
 and while the last two levels are made of equally many batches they merge into
-one. Neighbours are found by merging the levels:
+one. Neighbours are found by grouping the entries of all levels by hash:
 
 * entries with equal hashes of all they cover: all their strings repeat;
 * entries that share the sampled suffix only: the bytes around them are fetched
