@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import lines, neighbours, packing, quality, simhash, suffixes, tokens, toxicity, urls
+from starling.llm import lines, neighbours, packing, quality, resampling, search, simhash, suffixes, tokens, toxicity, urls
+from starling.llm import personal_data as pii
 from starling.sources.tables import read_table, stored
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -73,3 +74,21 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = quality.judge_quality(read_table(spark, base_dir, "documents"), ["doc_id"])
     traits = [F.col("traits")[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *traits, "base_failed", "kept", "quality")
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, to judge what a corpus gives away."""
+    return search.search_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn in favour of those worded like the benchmark."""
+    return resampling.resample_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of e-mail and IP addresses, cards and phone numbers in every document."""
+    docs = read_table(spark, base_dir, "documents")
+    found = pii.find_personal_data(docs, ["doc_id"], pii.fit_tagger(docs))
+    counts = [F.size(pii.of_kind(F.col("base"), k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.span_list(F.col("base")), 256).alias("base_sha256"), pii.span_list(pii.in_order("base", "added")).alias("spans"))
