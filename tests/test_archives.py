@@ -34,7 +34,7 @@ FILES = [
 
 
 def _published(root):
-    return {str(p.relative_to(root)): gzip.decompress(p.read_bytes()) for p in Path(root, "target").rglob("*") if p.is_file() and not p.name.endswith(".crc")}
+    return {str(p.relative_to(root)): gzip.decompress(p.read_bytes()) for p in Path(root, "target").rglob("*") if p.is_file()}
 
 
 def test_archives_are_published_at_their_keys(spark, scratch):
