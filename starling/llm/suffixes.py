@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.llm.tokens import by_size
-from starling.sources.tables import stored
+from starling.sources.tables import forget, stored
 
 GRAM = 96
 SEGMENT = 1 << 20
@@ -140,12 +140,15 @@ class SuffixIndex:
         self.length = length
         self.levels: list[tuple[int, DataFrame]] = []
         self.texts: list[DataFrame] = []
+        self.interim: list[DataFrame] = []
 
     def add(self, texts: DataFrame) -> None:
         """Add a batch of (key, text) rows, ``text`` as binary."""
         weight, level = 1, self._sorted(sampled_suffixes(texts, self.length))
         while self.levels and self.levels[-1][0] == weight:
-            level = self._sorted(self.levels.pop()[1].unionByName(level))
+            older, newer = self.levels.pop()[1], level
+            level = self._sorted(older.unionByName(newer))
+            forget(older, newer)
             weight *= 2
         self.levels.append((weight, level))
         self.texts.append(texts)
@@ -154,21 +157,37 @@ class SuffixIndex:
     def _sorted(entries: DataFrame) -> DataFrame:
         return stored(entries.sortWithinPartitions("gram", "context"), "suffix_level")
 
+    def _interim(self, table: DataFrame, name: str) -> DataFrame:
+        self.interim.append(stored(table, name))
+        return self.interim[-1]
+
+    def marks(self, *more: DataFrame) -> DataFrame:
+        """Per text, the stretches of starts of strings that occur at another place as well, and ``more`` of them.
+
+        A text has each stretch once, however many copies of it there are.
+        """
+        every = reduce(DataFrame.unionByName, more, self.repeated()).distinct()
+        marks = stored(every.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("__marks")), "suffix_marks")
+        forget(*self.interim)
+        self.interim = []
+        return marks
+
     def repeated(self) -> DataFrame:
         """(key, low, high): starts of strings that occur at another place as well.
 
         Copies of a whole text count as one text here.
         """
         entries = reduce(DataFrame.unionByName, [level for _, level in self.levels])
-        twice = (F.min("key") != F.max("key")) | (F.min("at") != F.max("at"))
+        place = F.xxhash64("key", "at")
+        twice = F.min(place) != F.max(place)
         shared = entries.groupBy("gram").agg(twice.alias("twice"), (F.min("context") != F.max("context")).alias("mixed"))
         # Stored by itself, so that the join below may split the entries of a frequent suffix.
-        shared = stored(shared.where("twice").select("gram", "mixed"), "suffix_shared")
-        near = stored(entries.join(shared, "gram"), "suffix_neighbours")
+        shared = self._interim(shared.where("twice").select("gram", "mixed"), "suffix_shared")
+        near = self._interim(entries.join(shared, "gram"), "suffix_neighbours")
         # One row for each different context of a shared suffix, and whether all of it repeats.
         one = F.min_by(F.struct("at", "low", "high"), "key")
         contexts = near.where("mixed").groupBy("gram", "context").agg(twice.alias("whole"), F.min("key").alias("key"), one.alias("place"))
-        contexts = stored(contexts.select("context", "whole", "key", "place.*"), "suffix_contexts")
+        contexts = self._interim(contexts.select("context", "whole", "key", "place.*"), "suffix_contexts")
         alike = near.where(~F.col("mixed")).select("key", "low", "high")
         whole = near.where("mixed").join(contexts.where("whole").select("context"), "context", "left_semi").select("key", "low", "high")
         return alike.unionByName(whole).unionByName(self._partly(contexts))
@@ -190,7 +209,7 @@ class SuffixIndex:
 
         kind = pa.schema([("context", pa.int64()), ("whole", pa.bool_()), ("key", pa.int64()), ("low", pa.int64()), ("data", pa.binary())])
         around = texts.join(wanted, "key").mapInArrow(cut, "context long, whole boolean, key long, low long, data binary")
-        around = stored(around.dropDuplicates(["context"]), "suffix_surroundings")
+        around = self._interim(around.dropDuplicates(["context"]), "suffix_surroundings")
 
         def strings(batches):
             for batch in by_size(batches, "data", SEGMENT):
@@ -208,7 +227,7 @@ class SuffixIndex:
 
         schema = "string long, context long, key long, low long"
         seen = around.mapInArrow(strings, schema).groupBy("string").agg(F.min("context").alias("a"), F.max("context").alias("b"))
-        again = stored(seen.where("a != b").select("string"), "suffix_strings")
+        again = self._interim(seen.where("a != b").select("string"), "suffix_strings")
         return around.where(~F.col("whole")).mapInArrow(strings, schema).join(again, "string").select("key", "low", F.col("low").alias("high"))
 
 
@@ -224,15 +243,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, index
     NULL counts as empty; texts shorter than ``length`` lose nothing; of
     repeated rows all lose what they share.
     """
-    index = index or SuffixIndex(length)
+    own, index = index is None, index or SuffixIndex(length)
     length = index.length
     body = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
     texts = docs.select(F.xxhash64(body).alias("key"), body.alias("text"))
     index.add(texts)
     sizes = reduce(DataFrame.unionByName, index.texts).select("key", F.octet_length("text").alias("n"))
     copies = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.max("n").alias("n")).where((F.col("rows") > 1) & (F.col("n") >= length))
-    marks = index.repeated().unionByName(copies.select("key", F.lit(0).cast("long").alias("low"), (F.col("n") - length).cast("long").alias("high")))
-    marks = stored(marks.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("__marks")), "suffix_marks")
+    marks = index.marks(copies.select("key", F.lit(0).cast("long").alias("low"), (F.col("n") - length).cast("long").alias("high")))
+    if own:
+        forget(*(level for _, level in index.levels))
     span = T.StructType().add("start", "long").add("end", "long")
     added = T.StructType().add("n_bytes", "long").add("n_removed", "long").add("removed", T.ArrayType(span)).add("kept", "binary")
     others = [c for c in docs.columns if c not in (text, *added.names)]

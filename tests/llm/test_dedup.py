@@ -162,3 +162,16 @@ def test_page_text(spark):
     page = "<html><style>p{}</style><script>var a='<p>';</script><p>One <b>bold</b> word</p><!-- x --><div>Two<br>Three</div></html>"
     row = spark.createDataFrame([(page, "HTTPS://Www.Example.NET:80/a?b")], "h string, u string")
     assert tuple(row.select(lines.html_text(F.col("h")), lines.url_host(F.col("u"))).first()) == ("One bold word\nTwo\nThree", "www.example.net:80")
+
+
+def test_copies_do_not_multiply_marks(spark, prose):
+    shared = prose(60)
+    texts = [f"{prose(40)} {shared} {prose(40)}".encode() for _ in range(3)]
+
+    def marks(copies):
+        index = suffixes.SuffixIndex(200)
+        index.add(spark.createDataFrame([(i, bytearray(t)) for i, t in enumerate(texts)] * copies, "key long, text binary").repartition(4))
+        return {r.key: len(r["__marks"]) for r in index.marks().collect()}
+
+    few = marks(2)
+    assert len(few) == 3 and marks(60) == few
