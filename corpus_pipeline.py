@@ -42,11 +42,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
 
     Rows without an id come last, and of rows that share an id one stays.
     """
-    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")  # numbers must not change between reads
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("__row").alias("row"))
-    groups = simhash.near_duplicates(rows.select(order.alias("order"), "text"), "order")
-    first = groups.where(F.col("order.row") == F.col("component_id.row")).select(F.col("order.row").alias("__row"))
-    return rows.join(first, "__row", "left_semi").drop("__row")
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(numbered, "numbered_documents")  # numbers must not change between reads
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id"), F.col("row"))
+    groups = simhash.near_duplicates(rows.select(order.alias("order"), F.col("doc.text").alias("text")), "order")
+    first = groups.where(F.col("order.row") == F.col("component_id.row")).select(F.col("order.row").alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
