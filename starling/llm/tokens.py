@@ -16,6 +16,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -30,9 +31,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int32(2**31 - 1)
 PAD = np.int32(-1)
-CACHE_WORDS = 200_000
+CACHE_WORDS = 500_000
 #: Rows at least this wide merge every place of their best pair in a round.
 WIDE = 64
+#: Pieces over this size, such as long runs of letters, are merged one by one.
+LONG = 2_048
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -115,6 +118,10 @@ class BytePairCoder:
         start = int(np.searchsorted(sizes[order], 1))
         while start < len(order):
             width = int(sizes[order[start]])
+            if width > LONG:
+                for row in order[start:].tolist():
+                    out[row] = self._merge_long(pieces[row])
+                break
             widest = width + max(1, width // 4)  # pieces of a bucket differ little in length
             end = min(int(np.searchsorted(sizes[order], widest, "right")), start + max(1, 2_000_000 // widest))
             rows = order[start:end]
@@ -123,6 +130,25 @@ class BytePairCoder:
             start = end
         return out
 
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """Token ids of one very long piece, in n log n steps: a heap has the pairs, and tokens know their neighbours."""
+        tokens = [piece[i : i + 1] for i in range(len(piece))]
+        after, before = [*range(1, len(piece)), -1], [*range(-1, len(piece) - 1)]
+        heap = [(rank, i) for i, pair in enumerate(zip(tokens, tokens[1:])) if (rank := self.ranks.get(b"".join(pair))) is not None]
+        heapify(heap)
+        while heap:
+            rank, i = heappop(heap)
+            right = after[i]
+            if not tokens[i] or right < 0 or self.ranks.get(tokens[i] + tokens[right]) != rank:
+                continue  # one of the two has changed since
+            tokens[i], tokens[right], after[i] = tokens[i] + tokens[right], b"", after[right]
+            if after[i] >= 0:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] >= 0 and (new := self.ranks.get(tokens[left] + tokens[after[left]])) is not None:
+                    heappush(heap, (new, left))
+        return [self.ranks[t] for t in tokens if t]
+
     def _merge(self, pieces: list[bytes], width: int) -> list[list[int]]:
         raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
         length = np.fromiter(map(len, pieces), np.int64, len(pieces))

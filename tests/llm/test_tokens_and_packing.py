@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from starling.llm import packing, separators, tokens
@@ -142,3 +143,11 @@ def test_reads_token_files_of_other_stores(spark, tmp_path):
         rows = separators._stored_blocks(spark, f"file:{tmp_path}/{n}.bin", 2 * n, 16, 2).orderBy("block").collect()
         assert b"".join(r.data for r in rows) == ids.tobytes()
         assert max(len(r.data) for r in rows) <= 16
+
+
+def test_long_runs_without_blanks():
+    ranks = tokens.tokenizer_file("byte_bpe_50k.tiktoken")
+    coder, rng = tokens._coder(ranks), random.Random(9)
+    own = tiktoken.Encoding("own", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
+    for text in ("".join(rng.choices("abcdeé", k=100_000)), "a" * 5_001, "the" * 3_000, "".join(rng.choices("aab", k=2_049)), "=" * 10_000):
+        assert coder.encode_texts([text])[0] == own.encode_ordinary(text)
