@@ -133,11 +133,13 @@ def sampled_suffixes(texts: DataFrame, length: int) -> DataFrame:
 class SuffixIndex:
     """The texts seen so far and the levels of their sampled suffix arrays.
 
-    Levels and texts are tables in the session's shared work folder.
+    Levels and texts are tables in the session's shared work folder. With
+    ``keep=False`` no batch may follow once repeats were looked for, and the
+    levels are deleted as soon as they are read.
     """
 
-    def __init__(self, length: int = 200):
-        self.length = length
+    def __init__(self, length: int = 200, keep: bool = True):
+        self.length, self.keep = length, keep
         self.levels: list[tuple[int, DataFrame]] = []
         self.texts: list[DataFrame] = []
         self.interim: list[DataFrame] = []
@@ -184,6 +186,9 @@ class SuffixIndex:
         # Stored by itself, so that the join below may split the entries of a frequent suffix.
         shared = self._interim(shared.where("twice").select("gram", "mixed"), "suffix_shared")
         near = self._interim(entries.join(shared, "gram"), "suffix_neighbours")
+        if not self.keep:
+            forget(*(level for _, level in self.levels))
+            self.levels = []
         # One row for each different context of a shared suffix, and whether all of it repeats.
         one = F.min_by(F.struct("at", "low", "high"), "key")
         contexts = near.where("mixed").groupBy("gram", "context").agg(twice.alias("whole"), F.min("key").alias("key"), one.alias("place"))
@@ -243,7 +248,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, index
     NULL counts as empty; texts shorter than ``length`` lose nothing; of
     repeated rows all lose what they share.
     """
-    own, index = index is None, index or SuffixIndex(length)
+    index = index or SuffixIndex(length, keep=False)
     length = index.length
     body = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
     texts = docs.select(F.xxhash64(body).alias("key"), body.alias("text"))
@@ -251,8 +256,6 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, index
     sizes = reduce(DataFrame.unionByName, index.texts).select("key", F.octet_length("text").alias("n"))
     copies = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.max("n").alias("n")).where((F.col("rows") > 1) & (F.col("n") >= length))
     marks = index.marks(copies.select("key", F.lit(0).cast("long").alias("low"), (F.col("n") - length).cast("long").alias("high")))
-    if own:
-        forget(*(level for _, level in index.levels))
     span = T.StructType().add("start", "long").add("end", "long")
     added = T.StructType().add("n_bytes", "long").add("n_removed", "long").add("removed", T.ArrayType(span)).add("kept", "binary")
     others = [c for c in docs.columns if c not in (text, *added.names)]
