@@ -156,3 +156,20 @@ def user_hashtag_affinity(posts: DataFrame) -> DataFrame:
         .withColumn("lift_rank", rank)
         .select("user_id", "hashtag", "uses", (F.col("uses") * F.lit(total) / (F.col("by_user") * F.col("by_all"))).alias("lift"), "lift_rank")
     )
+
+
+def hashtag_trends(posts: DataFrame, days: int = 7) -> DataFrame:
+    """How far each hashtag's use on a day exceeds its daily mean over the ``days`` before.
+
+    Days on which nobody used the tag count as zero; days before the first one
+    of all posts do not count. The first day has no mean. The window runs over
+    counts, one row per tag and day, so a very common tag is no larger than others.
+    """
+    dated = posts.withColumn("tweet_date", file_date("export_file").try_cast("date")).where("tweet_date IS NOT NULL")
+    first = dated.agg(F.min("tweet_date")).first()[0]
+    tags = dated.select("tweet_date", F.explode(hashtags("text")).alias("hashtag")).groupBy("tweet_date", "hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
+    before = Window.partitionBy("hashtag").orderBy(F.unix_date("tweet_date")).rangeBetween(-days, -1)
+    known = F.least(F.lit(days), F.date_diff("tweet_date", F.lit(first).cast("date")))
+    baseline = F.when(known > 0, F.coalesce(F.sum("occurrences").over(before), F.lit(0)) / known)
+    surge = (F.col("occurrences") - F.col("baseline")) / F.sqrt(F.col("baseline") + 1)
+    return tags.withColumn("baseline", baseline).select("tweet_date", "hashtag", "occurrences", "baseline", surge.alias("surge"))

@@ -123,7 +123,7 @@ def test_field_finds_unseen_numbers(spark, prose):
     # All numbers and addresses are made up for the test.
     ordinary = [f"{prose(8)} {n} {prose(5)}" for n in ("17", "1998", "3.5", "4417123456789112", "12:40", "2021-04-05")]
     held_out = ["Please ring <phone>(555) 014-7743</phone> soon", "Or try <phone>555-014-2291</phone>, thanks", "ask <email>zoe@localhost</email> about it",
-                "É paid with <card>4000 0012 3456 7899</card> 88 now", *ordinary]
+                "É paid with <card>4000 0012 3456 7899</card> 88 now", *ordinary]
     corpus = [*ordinary, f"{prose(4)} jo@mail.example.org {prose(3)}", "call +1 (555) 010-3344 now", None, "", prose(3000)]
     docs = spark.createDataFrame(list(enumerate(corpus)), "doc_id long, text string")
     tagger = personal_data.fit_tagger(docs)
