@@ -182,8 +182,8 @@ def landing_latest_versions(objects: DataFrame) -> DataFrame:
 def duplicate_landing_bodies(objects: DataFrame) -> DataFrame:
     """Groups of current valid files with byte-identical non-empty bodies.
 
-    Files are grouped by a SHA-256 of the body, and the group is confirmed
-    by the body's length and the min and max body text being equal.
+    Files are grouped by the SHA-256 and the length of the body, so bodies
+    themselves are not shuffled into groups.
     """
     files = valid_current_files(objects, with_body=True).where(
         F.col("body").isNotNull() & (F.col("body") != "")

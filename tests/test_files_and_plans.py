@@ -35,18 +35,18 @@ def test_export_csv_round_trip(spark, scratch):
 
 def test_landing_manifest_reads_no_bodies(spark, scratch):
     root = f"{scratch}/landing"
-    stamp = dt.datetime(2021, 9, 1, 10, tzinfo=dt.timezone.utc).timestamp()
-    for i, name in enumerate(["07_00_file_1.csv", "08_15_file_2.csv", "notes.csv"]):
-        p = f"{root}/source/ev/2021-09-01/{name}"
+    stamp = dt.datetime(2023, 4, 17, 12, tzinfo=dt.timezone.utc).timestamp()
+    for i, name in enumerate(["11_40_lamps.csv", "12_05_doors.csv", "notes.csv"]):
+        p = f"{root}/source/ev/2023-04-17/{name}"
         os.makedirs(os.path.dirname(p), exist_ok=True)
         with open(p, "w") as fh:
             fh.write("id\n1\n")
         os.utime(p, (stamp + 60 * i, stamp + 60 * i))
     m = {r.path: r for r in landing_manifest(spark, root).collect()}
-    assert m["source/ev/2021-09-01/07_00_file_1.csv"].hour == "07"
-    assert m["source/ev/2021-09-01/notes.csv"].reason == "hour"
-    since = dt.datetime(2021, 9, 1, 10, 1)
-    assert [r.path for r in landing_files_modified_since(spark, root, since).collect()] == ["source/ev/2021-09-01/08_15_file_2.csv"]
+    assert m["source/ev/2023-04-17/11_40_lamps.csv"].hour == "11"
+    assert m["source/ev/2023-04-17/notes.csv"].reason == "hour"
+    since = dt.datetime(2023, 4, 17, 12, 1)
+    assert [r.path for r in landing_files_modified_since(spark, root, since).collect()] == ["source/ev/2023-04-17/12_05_doors.csv"]
     plan = landing_manifest(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
 
