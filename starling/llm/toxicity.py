@@ -105,22 +105,22 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     edges = np.flatnonzero(np.diff(np.concatenate([[False], up, [False]]).astype(np.int8)))
     total = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
     done: list[tuple[int, int, float]] = []
-    open_: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    open_: list[tuple[int, int, float, float, int]] = []  # start, end, total before, total after, the last earlier one that starts lower
     floor = np.inf
     for start, end, low, high in zip(edges[::2].tolist(), edges[1::2].tolist(), total[edges[::2]].tolist(), total[edges[1::2]].tolist(), strict=True):
         if low <= floor:  # no earlier segment starts lower, so none can grow any more
-            done += [(a, b, h - x) for a, b, x, h in open_]
+            done += [(a, b, h - x) for a, b, x, h, _ in open_]
             open_, floor = [], low
         while True:
             j = len(open_) - 1
             while j >= 0 and open_[j][2] >= low:
-                j -= 1
+                j = open_[j][4]
             if j < 0 or open_[j][3] >= high:
-                open_.append((start, end, low, high))
+                open_.append((start, end, low, high, j))
                 break
             start, low = open_[j][0], open_[j][2]
             del open_[j:]
-    return done + [(a, b, h - x) for a, b, x, h in open_]
+    return done + [(a, b, h - x) for a, b, x, h, _ in open_]
 
 
 def _extreme_value_scale(scores: np.ndarray, weight: np.ndarray) -> float:

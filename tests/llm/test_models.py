@@ -56,6 +56,9 @@ def test_maximal_segments():
         found = toxicity.maximal_segments(scores)
         assert sorted((a, b) for a, b, _ in found) == _all_segments(scores.tolist())
         assert all(abs(scores[a:b].sum() - s) < 1e-9 for a, b, s in found)
+    # A high start keeps all later segments open; the scan still takes linear time.
+    mixed = np.append(np.full(1000, 1000.0), np.tile([-3.0, 2.0], 300_000))
+    assert len(toxicity.maximal_segments(mixed)) == 300_001
 
 
 def test_toxicity_on_held_out_texts(spark, prose):
