@@ -3,8 +3,8 @@
 A user's posts are ordered by created_at text, then status_id text, NULLs
 first; a NULL user_id is one user of its own. The previous-row lookups use
 :func:`starling.operators.sequence.split_lag`, which splits the posts of a
-hot user (one with a large share of all rows) by the minute prefix of
-created_at, so such an account does not serialise the job.
+hot user (one with a large share of all rows) into ranges of equal size, so
+such an account does not serialise the job.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.operators.sequence import created_at_bucket, hot_keys, split_lag, split_running_sum
+from starling.operators.sequence import hot_keys, split_lag, split_running_sum
 
 HISTORY_ORDER = ["created_at", "status_id", "screen_name"]
 
@@ -20,13 +20,7 @@ HISTORY_ORDER = ["created_at", "status_id", "screen_name"]
 def with_previous_name(posts: DataFrame) -> DataFrame:
     """Add old_screen_name: the handle on the user's previous post row."""
     base = posts.select("user_id", "created_at", "status_id", "screen_name")
-    out = split_lag(
-        base,
-        key=["user_id"],
-        order=HISTORY_ORDER,
-        values=["screen_name"],
-        bucket=created_at_bucket("created_at"),
-    )
+    out = split_lag(base, "user_id", HISTORY_ORDER, ["screen_name"])
     return out.withColumnRenamed("prev_screen_name", "old_screen_name")
 
 
@@ -77,13 +71,12 @@ def screen_name_history(posts: DataFrame) -> DataFrame:
     base = posts.where(
         F.col("user_id").isNotNull() & F.col("screen_name").isNotNull() & F.col("created_at").isNotNull()
     ).select("user_id", "created_at", "status_id", "screen_name")
-    bucket = created_at_bucket("created_at")
-    hot = hot_keys(base, ["user_id"])
-    marked = split_lag(base, ["user_id"], HISTORY_ORDER, ["screen_name"], bucket, hot=hot)
+    hot = hot_keys(base, "user_id")
+    marked = split_lag(base, "user_id", HISTORY_ORDER, ["screen_name"], hot=hot)
     marked = marked.withColumn(
         "starts", F.when(F.col("prev_screen_name").eqNullSafe(F.col("screen_name")), 0).otherwise(1)
     )
-    numbered = split_running_sum(marked, ["user_id"], HISTORY_ORDER, "starts", bucket, name="run_no", hot=hot)
+    numbered = split_running_sum(marked, "user_id", HISTORY_ORDER, "starts", name="run_no", hot=hot)
     runs = numbered.groupBy("user_id", "run_no").agg(
         F.first("screen_name").alias("screen_name"),
         F.min_by("created_at", F.struct(*HISTORY_ORDER)).alias("valid_from"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions import file_date, post_time
-from starling.operators.sequence import created_at_bucket, split_row_number
+from starling.operators.sequence import MIN_HOT_ROWS, largest_keys, split_row_number
 
 # Order of a parent's replies; the columns after the first two only break ties.
 ORDINAL_ORDER = [
@@ -92,22 +92,24 @@ def reply_parent_pairs(posts: DataFrame) -> DataFrame:
     )
 
 
-def with_reply_ordinal(pairs: DataFrame, name: str = "tweet_number") -> DataFrame:
+def viral_parents(reply_rows: DataFrame, parent_rows: DataFrame, quotes_only: bool, min_rows: int = MIN_HOT_ROWS) -> list:
+    """Parent ids with very many pairs, counted from the ids alone, before anything is joined."""
+    replies = _replies(reply_rows, quotes_only).select(F.col("reply_to_status_id").alias("id"), F.lit(1).alias("r"), F.lit(0).alias("p"))
+    parents = _parents(parent_rows).select(F.col("parent_status_id").alias("id"), F.lit(0).alias("r"), F.lit(1).alias("p"))
+    counts = replies.unionAll(parents).groupBy("id").agg((F.sum("r") * F.sum("p")).alias("pairs"))
+    return largest_keys(counts, min_rows)
+
+
+def with_reply_ordinal(pairs: DataFrame, viral: list, name: str = "tweet_number") -> DataFrame:
     """Number the pairs of each parent 1..n by reply created_at, then reply id.
 
     NULLs sort first. Pairs that tie on both (a post exported twice, or a
     parent id on several rows) are ordered by the reply's export file, then
-    the parent row's time and file, so the numbering is reproducible. A
-    viral parent's pairs are split by the minute prefix of the reply's
-    created_at, so they spread over many tasks.
+    the parent row's time and file, so the numbering is reproducible. The
+    pairs of each ``viral`` parent (see :func:`viral_parents`) spread over
+    many tasks.
     """
-    return split_row_number(
-        pairs,
-        key=["reply_to_status_id"],
-        order=ORDINAL_ORDER,
-        bucket=created_at_bucket("reply_created_at"),
-        name=name,
-    )
+    return split_row_number(pairs, "reply_to_status_id", ORDINAL_ORDER, name, hot=viral)
 
 
 def reply_latency(posts: DataFrame, quotes_only: bool = True) -> DataFrame:
@@ -124,7 +126,7 @@ def reply_latency(posts: DataFrame, quotes_only: bool = True) -> DataFrame:
 def reply_latency_rows(reply_rows: DataFrame, parent_rows: DataFrame, quotes_only: bool = True) -> DataFrame:
     """Latency rows keyed by reply_to_status_id, pairing replies with parent rows."""
     pairs = reply_pairs(reply_rows, quotes_only=quotes_only, how="inner", parent_rows=parent_rows)
-    pairs = with_reply_ordinal(pairs)
+    pairs = with_reply_ordinal(pairs, viral_parents(reply_rows, parent_rows, quotes_only))
     return pairs.select(
         "reply_to_status_id",
         file_date("reply_export_file").alias("reply_date"),
@@ -144,7 +146,7 @@ def quote_reply_latency_all_replies(posts: DataFrame) -> DataFrame:
 
 
 def reply_ordinal(posts: DataFrame) -> DataFrame:
-    pairs = with_reply_ordinal(reply_pairs(posts, quotes_only=True, how="inner"))
+    pairs = with_reply_ordinal(reply_pairs(posts, quotes_only=True, how="inner"), viral_parents(posts, posts, True))
     return pairs.select("reply_status_id", "reply_to_status_id", "reply_created_at", "tweet_number")
 
 

@@ -2,26 +2,18 @@
 
 ``lag`` and ``row_number`` over ``Window.partitionBy(key)`` put every row of a
 key in one task. A scheduling bot that writes a tenth of all posts, or a viral
-post with thousands of replies, then serialises the whole job behind one task
-that may also spill. Adaptive execution splits skewed joins, not windows.
-
-These helpers first find the *hot* keys: keys holding more than
-``1 / (HOT_SHARE_DIVISOR * shuffle partitions)`` of the rows (and at least
-``MIN_HOT_ROWS``). By construction there are at most ``HOT_SHARE_DIVISOR *
-shuffle partitions`` of them, so their list is broadcast with a proven size
-bound. Rows of a hot key are further split by a *bucket* expression that is
-monotone in the sort order - a prefix of the first sort column works, because
-string order is prefix-monotone - while every other key stays one window
-partition, exactly as a plain window would run.
-
-The window runs per (key, bucket). For hot keys only, the last row (or row
-count, or running total) of each bucket is read off the window's output with
-an aggregate that needs no new shuffle, carried forward with a window over
-that small table, and joined back on (key, bucket). The big side is shuffled
-once.
-
-The sort order passed in must be total (add tie-breaking columns) for the
-result to be exact; rows that tie on every order column are interchangeable.
+post with millions of replies, then serialises the whole job behind one task.
+Adaptive execution splits skewed joins, not windows.
+
+These helpers first look for *hot* keys. Where there are none, they are plain
+windows. Otherwise the rows of hot keys are range-partitioned by key and sort
+order, so that each key becomes a run of pieces of about equal size, however
+many of its rows share a minute or a second. The window runs per key and piece.
+What a piece needs from the earlier ones (the last row, a count, a total) is
+carried over by a small table: ranges are in key order, so there are at most as
+many pieces as ranges and hot keys together, and the table can be broadcast.
+
+Rows that tie on all columns of the sort order are interchangeable.
 """
 
 from __future__ import annotations
@@ -29,157 +21,92 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_K = "_seq_key"
-_B = "_seq_bucket"
+from starling.sources.tables import stored
 
-# A key is hot above 1 / (HOT_SHARE_DIVISOR * shuffle partitions) of all rows.
-HOT_SHARE_DIVISOR = 4
-# Keys smaller than this are never split, whatever their share.
-MIN_HOT_ROWS = 50_000
+_PIECE = "_seq_piece"
 
+# At most this many keys per shuffle partition are split. Any other key has
+# fewer rows than each of them, so only a small part of one partition's share.
+HOT_KEYS_PER_PARTITION = 4
+# Keys with no more rows than this are never split: one task sorts them easily.
+MIN_HOT_ROWS = 1_000_000
 
-def _encode(cols: list[str]) -> Column:
-    """A non-NULL string that equals for equal key tuples, NULLs included."""
-    parts = []
-    for c in cols:
-        v = F.col(c).cast("string")
-        parts.append(F.coalesce(F.concat(F.lit("v"), F.length(v).cast("string"), F.lit(":"), v), F.lit("n")))
-    return F.concat_ws("|", *parts)
 
+def largest_keys(counts: DataFrame, min_rows: int = MIN_HOT_ROWS) -> list:
+    """The keys with the most rows, of those with more than ``min_rows``.
 
-def hot_keys(df: DataFrame, key: list[str], min_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """Encoded keys holding a large share of ``df``; at most a bounded number.
-
-    Runs one count of ``df``; the key counts are a partial aggregate.
+    ``counts`` has one row per key: the key, then its number of rows.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = df.count()
-    threshold = max(min_rows, total // (HOT_SHARE_DIVISOR * max(parts, 1)))
-    return (
-        df.select(_encode(key).alias(_K))
-        .groupBy(_K)
-        .agg(F.count(F.lit(1)).alias("_seq_n"))
-        .where(F.col("_seq_n") > threshold)
-        .select(_K, F.lit(True).alias("_seq_hot"))
-    )
-
-
-def _prepare(df: DataFrame, key: list[str], bucket: Column, min_rows: int, hot: DataFrame | None) -> DataFrame:
-    keyed = df.withColumn(_K, _encode(key))
-    if hot is None:
-        hot = hot_keys(df, key, min_rows)
-    # At most HOT_SHARE_DIVISOR * shuffle partitions rows: safe to broadcast.
-    keyed = keyed.join(F.broadcast(hot), _K, "left")
-    b = F.when(F.col("_seq_hot"), F.coalesce(F.concat(F.lit("v"), bucket.cast("string")), F.lit(""))).otherwise(F.lit(""))
-    return keyed.withColumn(_B, b)
-
-
-def _order(order: list[str | Column]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-
+    key, rows = counts.columns
+    most = HOT_KEYS_PER_PARTITION * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top = counts.where(F.col(rows) > min_rows).orderBy(F.col(rows).desc()).limit(most)
+    return [r[0] for r in top.select(key).collect()]
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
+    """Values of ``key``, NULL included, that hold very many rows of ``df``."""
+    return largest_keys(df.groupBy(key).agg(F.count(F.lit(1)).alias("_seq_rows")), min_rows)
+
+
+class _Pieces:
+    """``df`` with hot keys cut into pieces, and a window over each key and piece."""
+
+    def __init__(self, df: DataFrame, key: str, order: list[str], hot: list | None):
+        self.key, self.hot_rows = key, None
+        hot = hot_keys(df, key) if hot is None else hot
+        self.rows = df.withColumn(_PIECE, F.lit(0))
+        if hot:
+            known = [k for k in hot if k is not None]
+            is_hot = F.coalesce(F.col(key).isin(known), F.lit(None in hot))
+            ranges = df.where(is_hot).repartitionByRange(key, *order).withColumn(_PIECE, F.spark_partition_id())
+            # Stored, as ranges come from a sample and may differ when computed again.
+            self.hot_rows = stored(ranges, "hot_rows")
+            self.rows = self.rows.where(~is_hot).unionByName(self.hot_rows)
+        in_order = [F.col(c).asc_nulls_first() for c in order]
+        self.window = Window.partitionBy(key, *([_PIECE] if hot else [])).orderBy(*in_order)
+
+    def carry(self, rows: DataFrame, of_piece: Column, before: str) -> DataFrame:
+        """Add ``_seq_carry``: ``of_piece`` of the key's earlier pieces, by the window function ``before``."""
+        if self.hot_rows is None:
+            return rows.withColumn("_seq_carry", F.lit(None))
+        pieces = self.hot_rows.groupBy(F.col(self.key).alias("_seq_key"), F.col(_PIECE).alias("_seq_no")).agg(of_piece.alias("_seq_of"))
+        earlier = F.expr(f"{before} OVER (PARTITION BY _seq_key ORDER BY _seq_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+        carried = pieces.select("_seq_key", "_seq_no", earlier.alias("_seq_carry"))
+        same = F.col(self.key).eqNullSafe(F.col("_seq_key")) & (F.col(_PIECE) == F.col("_seq_no"))
+        return rows.join(F.broadcast(carried), same, "left").drop("_seq_key", "_seq_no")
+
+
+def split_lag(df: DataFrame, key: str, order: list[str], values: list[str], prefix: str = "prev_", hot: list | None = None) -> DataFrame:
+    """Add ``<prefix><v>``: value ``v`` on the previous row of the same key.
 
-def _order_struct(order: list[str | Column]) -> Column:
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    Rows of a key are ordered by ``order`` ascending, NULLs first; the first
+    row of a key gets NULL. ``hot`` may pass in the result of :func:`hot_keys`
+    when several calls share a key.
+    """
+    pieces = _Pieces(df, key, order, hot)
+    previous = F.lag(F.struct(*values)).over(pieces.window)
+    rows = pieces.rows.withColumn("_seq_in", previous)
+    rows = pieces.carry(rows, F.max_by(F.struct(*values), F.struct(*order)), "last_value(_seq_of)")
+    found = F.coalesce("_seq_in", "_seq_carry")
+    return rows.withColumns({f"{prefix}{v}": found[v] for v in values}).drop(_PIECE, "_seq_in", "_seq_carry")
 
 
-def _hot_buckets(d: DataFrame, *aggs: Column) -> DataFrame:
-    """Per (hot key, bucket) aggregates of the windowed rows."""
-    return d.where(F.col("_seq_hot")).groupBy(_K, _B).agg(*aggs)
+def _split_total(df: DataFrame, key: str, order: list[str], value: Column, hot: list | None, name: str, kind: str) -> DataFrame:
+    pieces = _Pieces(df, key, order, hot)
+    so_far = F.sum(value).over(pieces.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = pieces.carry(pieces.rows.withColumn("_seq_in", so_far), F.sum(value), "sum(_seq_of)")
+    total = F.when(F.col("_seq_carry").isNull(), F.col("_seq_in")).otherwise(F.col("_seq_carry") + F.coalesce("_seq_in", F.lit(0)))
+    return rows.withColumn(name, total.cast(kind)).drop(_PIECE, "_seq_in", "_seq_carry")
 
 
-def _finish(d: DataFrame, carry: DataFrame, cols: dict[str, Column], drop: list[str]) -> DataFrame:
-    out = d.join(carry, [_K, _B], "left").withColumns(cols)
-    return out.drop(_K, _B, "_seq_hot", *drop)
+def split_row_number(df: DataFrame, key: str, order: list[str], name: str = "row_number", hot: list | None = None) -> DataFrame:
+    """Add ``name``: 1..n within each key, by ``order`` ascending, NULLs first."""
+    return _split_total(df, key, order, F.lit(1), hot, name, "int")
 
 
-def split_lag(
-    df: DataFrame,
-    key: list[str],
-    order: list[str],
-    values: list[str],
-    bucket: Column,
-    prefix: str = "prev_",
-    min_rows: int = MIN_HOT_ROWS,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``<prefix><v>``: value ``v`` on the previous row of the same key.
+def split_running_sum(df: DataFrame, key: str, order: list[str], value: str, name: str = "running_sum", hot: list | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to this one, as a bigint.
 
-    Rows of a key are ordered by ``order`` ascending, NULLs first; the first
-    row of a key gets NULL. ``bucket`` splits hot keys and must be monotone
-    in that order (a NULL bucket sorts first). ``hot`` may pass in the
-    result of :func:`hot_keys` when several calls share a key.
-    """
-    d = _prepare(df, key, bucket, min_rows, hot)
-    w = Window.partitionBy(_K, _B).orderBy(*_order(order))
-    d = d.withColumn("_seq_rn", F.row_number().over(w))
-    d = d.withColumns({f"_seq_in_{v}": F.lag(v).over(w) for v in values})
-    last = _hot_buckets(d, F.max_by(F.struct(*values), _order_struct(order)).alias("_seq_last"))
-    wb = Window.partitionBy(_K).orderBy(F.col(_B))
-    carry = last.select(_K, _B, F.lag("_seq_last").over(wb).alias("_seq_carry"))
-    cols = {
-        f"{prefix}{v}": F.when(F.col("_seq_rn") == 1, F.col(f"_seq_carry.{v}")).otherwise(F.col(f"_seq_in_{v}"))
-        for v in values
-    }
-    return _finish(d, carry, cols, ["_seq_rn", "_seq_carry", *[f"_seq_in_{v}" for v in values]])
-
-
-def split_row_number(
-    df: DataFrame,
-    key: list[str],
-    order: list[str],
-    bucket: Column,
-    name: str = "row_number",
-    min_rows: int = MIN_HOT_ROWS,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``name``: 1..n within each key, by ``order`` ascending, NULLs first.
-
-    For a split key the number is the row's position inside its bucket plus
-    the row counts of the key's earlier buckets.
-    """
-    d = _prepare(df, key, bucket, min_rows, hot)
-    w = Window.partitionBy(_K, _B).orderBy(*_order(order))
-    d = d.withColumn("_seq_rn", F.row_number().over(w))
-    counts = _hot_buckets(d, F.count(F.lit(1)).alias("_seq_n"))
-    wb = Window.partitionBy(_K).orderBy(F.col(_B)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_K, _B, F.coalesce(F.sum("_seq_n").over(wb), F.lit(0)).alias("_seq_off"))
-    cols = {name: (F.col("_seq_rn") + F.coalesce(F.col("_seq_off"), F.lit(0))).cast("int")}
-    return _finish(d, offsets, cols, ["_seq_rn", "_seq_off"])
-
-
-def split_running_sum(
-    df: DataFrame,
-    key: list[str],
-    order: list[str],
-    value: str,
-    bucket: Column,
-    name: str = "running_sum",
-    min_rows: int = MIN_HOT_ROWS,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the key's rows up to this one.
-
-    Same ordering rules as :func:`split_row_number`; summed as a bigint.
-    """
-    d = _prepare(df, key, bucket, min_rows, hot)
-    w = (
-        Window.partitionBy(_K, _B)
-        .orderBy(*_order(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    d = d.withColumn("_seq_in", F.sum(F.col(value).cast("bigint")).over(w))
-    totals = _hot_buckets(d, F.sum(F.col(value).cast("bigint")).alias("_seq_t"))
-    wb = Window.partitionBy(_K).orderBy(F.col(_B)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_K, _B, F.coalesce(F.sum("_seq_t").over(wb), F.lit(0)).alias("_seq_off"))
-    cols = {name: F.col("_seq_in") + F.coalesce(F.col("_seq_off"), F.lit(0))}
-    return _finish(d, offsets, cols, ["_seq_in", "_seq_off"])
-
-
-def created_at_bucket(created_at: str = "created_at", width: int = 16) -> Column:
-    """Bucket for created_at text order: its first ``width`` characters.
-
-    16 characters of 'yyyy-MM-ddTHH:mm:ssZ' is the minute, so a hot user's
-    posts spread over one window partition per minute.
+    Same ordering rules as :func:`split_row_number`. NULLs count nothing.
     """
-    return F.substring(F.col(created_at), 1, width)
+    return _split_total(df, key, order, F.col(value).cast("bigint"), hot, name, "bigint")

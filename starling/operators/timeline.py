@@ -54,8 +54,8 @@ def user_posting_sessions(posts: DataFrame, gap_seconds: int = 1800) -> DataFram
     """Split each user's posts into sessions broken by more than ``gap_seconds``.
 
     Posts at the same second are counted together first; the gap test and
-    the running session number then use the split window helpers (a very
-    active account is split by minute), so it is spread over many tasks.
+    the running session number then use the split window helpers, so a very
+    active account is spread over many tasks.
     """
     t = post_time("created_at")
     per_second = (
@@ -65,14 +65,12 @@ def user_posting_sessions(posts: DataFrame, gap_seconds: int = 1800) -> DataFram
         .groupBy("user_id", "ts")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # Minute of the post, zero-padded so text order is time order.
-    bucket = F.lpad(F.floor(F.col("ts") / 60).cast("string"), 20, "0")
-    hot = hot_keys(per_second, ["user_id"])
-    lagged = split_lag(per_second, ["user_id"], ["ts"], ["ts"], bucket, hot=hot)
+    hot = hot_keys(per_second, "user_id")
+    lagged = split_lag(per_second, "user_id", ["ts"], ["ts"], hot=hot)
     starts = lagged.withColumn(
         "new", F.when(F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap_seconds), 1).otherwise(0)
     )
-    numbered = split_running_sum(starts, ["user_id"], ["ts"], "new", bucket, name="session_no", hot=hot)
+    numbered = split_running_sum(starts, "user_id", ["ts"], "new", name="session_no", hot=hot)
     return numbered.groupBy("user_id", "session_no").agg(
         F.timestamp_seconds(F.min("ts")).alias("session_start"),
         F.timestamp_seconds(F.max("ts")).alias("session_end"),

@@ -4,12 +4,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import data_dir
-from starling.operators import graph
-from starling.operators.sequence import split_lag, split_row_number, split_running_sum
+from starling.operators import graph, replies
+from starling.operators.sequence import _Pieces, hot_keys, split_lag, split_row_number, split_running_sum
 
 
 def _posts(spark):
@@ -109,19 +110,30 @@ def test_page_rank_power_iteration(spark):
 
 
 def test_hot_keys_are_bounded(spark):
-    from starling.operators.sequence import hot_keys
-
     rows = [("hot",)] * 600 + [(f"k{i}",) for i in range(400)]
-    hot = hot_keys(spark.createDataFrame(rows, "k string"), ["k"], min_rows=10).collect()
-    assert len(hot) == 1
+    df = spark.createDataFrame(rows, "k string")
+    assert hot_keys(df, "k", min_rows=10) == ["hot"]
+    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(hot_keys(df, "k", min_rows=0)) == most
+
+
+@pytest.fixture()
+def small_partitions(spark):
+    """Keep Spark from joining the small ranges of a test into one."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
 
 
-def test_split_windows_equal_plain_windows(spark):
+def test_split_windows_equal_plain_windows(spark, small_partitions):
     rnd = random.Random(5)
     rows = []
     for i in range(3000):
         key = "hot" if rnd.random() < 0.4 else (None if rnd.random() < 0.05 else f"k{rnd.randint(1, 30)}")
         t = None if rnd.random() < 0.02 else f"2022-11-{rnd.randint(1, 28):02d}T{rnd.randint(0, 23):02d}:{rnd.randint(0, 59):02d}"
+        if key == "hot" and rnd.random() < 0.8:
+            t = "2022-11-05T10:00"  # most rows of the hot key share one minute
         rows.append((key, t, f"{i:05d}", rnd.choice(["a", "b", None]), rnd.randint(0, 3)))
     df = spark.createDataFrame(rows, "k string, t string, id string, v string, x int")
     order = ["t", "id"]
@@ -132,9 +144,29 @@ def test_split_windows_equal_plain_windows(spark):
         F.row_number().over(w).cast("int").alias("rn"),
         F.sum(F.col("x").cast("bigint")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("rs"),
     )
-    bucket = F.substring("t", 1, 13)
-    a = split_lag(df, ["k"], order, ["v"], bucket, min_rows=10).select("id", "prev_v")
-    b = split_row_number(df, ["k"], order, bucket, "rn", min_rows=10).select("id", "rn")
-    c = split_running_sum(df, ["k"], order, "x", bucket, "rs", min_rows=10).select("id", "rs")
-    got = a.join(b, "id").join(c, "id")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.select("id", "prev_v", "rn", "rs").collect()))
+    want = sorted(map(tuple, plain.select("id", "prev_v", "rn", "rs").collect()))
+    for hot in (["hot", None, "k3", "absent"], []):
+        a = split_lag(df, "k", order, ["v"], hot=hot).select("id", "prev_v")
+        b = split_row_number(df, "k", order, "rn", hot=hot).select("id", "rn")
+        c = split_running_sum(df, "k", order, "x", "rs", hot=hot).select("id", "rs")
+        assert sorted(map(tuple, a.join(b, "id").join(c, "id").collect())) == want
+
+
+def test_a_key_within_one_minute_is_cut_into_pieces_of_like_size(spark, small_partitions):
+    rows = [("hot", "2022-11-05T10:00", f"{i:05d}") for i in range(8000)]
+    pieces = _Pieces(spark.createDataFrame(rows, "k string, t string, id string"), "k", ["t", "id"], ["hot"])
+    sizes = [r["count"] for r in pieces.hot_rows.groupBy("_seq_piece").count().collect()]
+    assert sum(sizes) == 8000 and len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(sizes) <= 2 * 8000 / len(sizes)
+
+
+def test_viral_parents_are_found_before_the_join(spark, small_partitions):
+    rows = [("p", None, "FALSE")] * 2 + [("q", None, "FALSE")] + [(f"r{i}", "p", "TRUE") for i in range(6)]
+    rows += [(f"s{i}", "q", "TRUE") for i in range(9)] + [(f"t{i}", "gone", "TRUE") for i in range(50)]
+    posts = spark.createDataFrame(rows, "status_id string, reply_to_status_id string, is_quote string")
+    for c in ("user_id", "created_at", "reply_to_user_id", "export_file"):
+        posts = posts.withColumn(c, F.lit(None).cast("string"))
+    assert replies.viral_parents(posts, posts, True, min_rows=10) == ["p"]
+    whole = replies.reply_pairs(posts, quotes_only=True)
+    cut = replies.with_reply_ordinal(whole, ["p"]).select("reply_to_status_id", "tweet_number").collect()
+    assert sorted(map(tuple, cut)) == [("p", i) for i in range(1, 13)] + [("q", i) for i in range(1, 10)]
