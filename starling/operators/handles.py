@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.operators.sequence import hot_keys, split_lag, split_running_sum
+from starling.functions import post_time
+from starling.operators.sequence import hot_keys, split_lag, split_latest, split_running_sum
 
 HISTORY_ORDER = ["created_at", "status_id", "screen_name"]
 
@@ -109,6 +110,36 @@ def current_screen_names(posts: DataFrame) -> DataFrame:
     ).select("user_id", "l.screen_name", F.col("l.created_at").alias("last_seen"), "names_used")
 
 
+def reply_addressee_names(posts: DataFrame) -> DataFrame:
+    """Each reply with the handle that the user it addresses had at that time.
+
+    The handle is looked up on the addressee's own posts, so it is found even
+    if the parent post is missing: the latest one with a handle that is not
+    later than the reply. Of posts in the same second, the one with the
+    greatest status_id counts, then the greatest handle. Without such a post,
+    or if the reply has no readable time, name and time are NULL.
+
+    Posts and replies are put in one order per user instead of being joined,
+    so no pairs of a busy user's posts and the replies to them are formed.
+    """
+    at = post_time("created_at")
+    named = F.col("user_id").isNotNull() & F.col("screen_name").isNotNull() & at.isNotNull()
+    seen = posts.where(named).select(
+        F.col("user_id").alias("addressee"), at.alias("at"), F.lit(False).alias("is_reply"), "status_id", "screen_name",
+        F.lit(None).cast("string").alias("user_id"), F.struct("screen_name", at.alias("seen_at")).alias("sighting"),
+    )
+    asked = posts.where(F.col("reply_to_user_id").isNotNull()).select(
+        F.col("reply_to_user_id").alias("addressee"), at.alias("at"), F.lit(True).alias("is_reply"), "status_id", "screen_name",
+        "user_id", F.lit(None).cast(seen.schema["sighting"].dataType).alias("sighting"),
+    )
+    order = ["at", "is_reply", "status_id", "screen_name"]  # replies without a time come first and find nothing
+    found = split_latest(seen.unionByName(asked), "addressee", order, "sighting")
+    return found.where("is_reply").select(
+        "status_id", "user_id", F.col("addressee").alias("reply_to_user_id"),
+        F.col("latest.screen_name").alias("addressee_name"), F.col("latest.seen_at").alias("seen_at"),
+    )
+
+
 def shared_screen_names(posts: DataFrame) -> DataFrame:
     """Handles used by two or more distinct user ids."""
     base = posts.where(F.col("user_id").isNotNull() & F.col("screen_name").isNotNull())

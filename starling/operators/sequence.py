@@ -110,3 +110,17 @@ def split_running_sum(df: DataFrame, key: str, order: list[str], value: str, nam
     Same ordering rules as :func:`split_row_number`. NULLs count nothing.
     """
     return _split_total(df, key, order, F.col(value).cast("bigint"), hot, name, "bigint")
+
+
+def split_latest(df: DataFrame, key: str, order: list[str], value: str, name: str = "latest", hot: list | None = None) -> DataFrame:
+    """Add ``name``: the last ``value`` that is not NULL on the key's rows up to this one.
+
+    Same ordering rules as :func:`split_row_number`. With two kinds of rows in
+    ``df``, of which one has values, this looks up the state at a moment.
+    """
+    pieces = _Pieces(df, key, order, hot)
+    so_far = pieces.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = pieces.rows.withColumn("_seq_in", F.last(value, ignorenulls=True).over(so_far))
+    last = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    rows = pieces.carry(rows, last, "last_value(_seq_of, true)")
+    return rows.withColumn(name, F.coalesce("_seq_in", "_seq_carry")).drop(_PIECE, "_seq_in", "_seq_carry")

@@ -114,6 +114,11 @@ def screen_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return handles.screen_name_history(read_posts(spark, base_dir))
 
 
+def reply_addressee_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reply with the handle that its addressee had at that moment."""
+    return handles.reply_addressee_names(read_posts(spark, base_dir))
+
+
 def current_screen_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return handles.current_screen_names(read_posts(spark, base_dir))
 

@@ -15,7 +15,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["posts", "export_files", "landing_objects", "archive_objects", "compaction_runs", "events"]
+TABLES = ["posts", "export_files", "landing_objects", "archive_objects", "archive_contents", "compaction_runs", "events"]
 
 
 def data_dir(name: str) -> str:

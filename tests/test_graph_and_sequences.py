@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import data_dir
 from starling.operators import graph, replies
-from starling.operators.sequence import _Pieces, hot_keys, split_lag, split_row_number, split_running_sum
+from starling.operators.sequence import _Pieces, hot_keys, split_lag, split_latest, split_row_number, split_running_sum
 
 
 def _posts(spark):
@@ -143,13 +143,15 @@ def test_split_windows_equal_plain_windows(spark, small_partitions):
         F.lag("v").over(w).alias("prev_v"),
         F.row_number().over(w).cast("int").alias("rn"),
         F.sum(F.col("x").cast("bigint")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("rs"),
+        F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("lv"),
     )
-    want = sorted(map(tuple, plain.select("id", "prev_v", "rn", "rs").collect()))
+    want = sorted(map(tuple, plain.select("id", "prev_v", "rn", "rs", "lv").collect()))
     for hot in (["hot", None, "k3", "absent"], []):
         a = split_lag(df, "k", order, ["v"], hot=hot).select("id", "prev_v")
         b = split_row_number(df, "k", order, "rn", hot=hot).select("id", "rn")
         c = split_running_sum(df, "k", order, "x", "rs", hot=hot).select("id", "rs")
-        assert sorted(map(tuple, a.join(b, "id").join(c, "id").collect())) == want
+        d = split_latest(df, "k", order, "v", "lv", hot=hot).select("id", "lv")
+        assert sorted(map(tuple, a.join(b, "id").join(c, "id").join(d, "id").collect())) == want
 
 
 def test_a_key_within_one_minute_is_cut_into_pieces_of_like_size(spark, small_partitions):
