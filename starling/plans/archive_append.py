@@ -7,7 +7,7 @@ added behind what it holds instead.
 Every run keeps a journal: which versions went into which archive, and where
 the finished file waits. It is written before any archive is replaced. A run
 that stops half-way is finished by the next one, and no version is ever added
-twice.
+twice. Repairs of archives keep the same journal.
 """
 
 from __future__ import annotations
@@ -41,6 +41,35 @@ def published_archives(spark: SparkSession, root: str) -> DataFrame:
     return files.select(F.regexp_extract("path", "(target/[^/]+/[^/]+/[^/]+)$", 1).alias("archive_key"), "content")
 
 
+def finish_stopped_run(spark: SparkSession, root: str) -> DataFrame:
+    """The journal below ``root``, once all archives that it lists are in place."""
+    done = read_log(spark, f"{root}/appended", JOURNAL)
+    move_into_place(spark, done, root)
+    return done
+
+
+def added_versions(done: DataFrame) -> DataFrame:
+    """path and version_id of every landing file that the journal ``done`` lists."""
+    return done.select(F.explode("added").alias("a")).select("a.path", "a.version_id")
+
+
+def extend_archives(planned: DataFrame, pieces: DataFrame, done: DataFrame, root: str) -> DataFrame:
+    """Write the ``pieces`` of each ``planned`` hour as one archive, journal them, then replace the old archives.
+
+    Returns ``planned`` with each archive's key and its new ``content``, as bytes.
+    """
+    spark = planned.sparkSession
+    staging = work_dir(spark, "extended_archives")
+    write_hour_archives(stored(pieces, "archive_pieces"), staging)
+    written = archive_files(spark, staging).select("path", *HOUR_KEY, gunzip_whole(F.col("content")).alias("content"))
+    report = stored(planned.join(written, HOUR_KEY).withColumn("target_key", target_key(*HOUR_KEY)), "extended_archives")
+    last = done.agg(F.max("batch")).first()[0]
+    columns = [c for c in done.columns if c != "batch"]
+    write_batch(report.select(*columns), f"{root}/appended", 0 if last is None else last + 1)
+    move_into_place(spark, report, root)
+    return report
+
+
 def new_landing_files(objects: DataFrame, archives: DataFrame, added: DataFrame) -> DataFrame:
     """Valid current files that are newer than their hour's archive, if there is one, and not among ``added``.
 
@@ -64,11 +93,9 @@ def append_new_files(objects: DataFrame, archives: DataFrame, contents: DataFram
     Returns one row per changed hour: its new files, the size of the old text
     and the whole new text.
     """
-    spark, journal = objects.sparkSession, f"{root}/appended"
-    done = read_log(spark, journal, JOURNAL)
-    move_into_place(spark, done, root)  # what a stopped run left
-    added = done.select(F.explode("added").alias("a")).select("a.path", "a.version_id")
-    new = stored(new_landing_files(objects, archives, added), "new_landing_files")
+    spark = objects.sparkSession
+    done = finish_stopped_run(spark, root)
+    new = stored(new_landing_files(objects, archives, added_versions(done)), "new_landing_files")
     hours = new.groupBy(*HOUR_KEY, "archived").agg(F.count(F.lit(1)).alias("new_files"), F.collect_list(F.struct("path", "version_id")).alias("added"))
 
     published = published_archives(spark, root)
@@ -84,14 +111,8 @@ def append_new_files(objects: DataFrame, archives: DataFrame, contents: DataFram
 
     bodies = objects.select("path", "version_id", "body").join(new, ["path", "version_id"]).join(planned, HOUR_KEY, "left_semi").select(*HOUR_KEY, "path", "body")
     before = old.where("text IS NOT NULL").select(*HOUR_KEY, F.lit("").alias("path"), F.col("text").alias("body"))  # sorts before every path
-    staging = work_dir(spark, "append_archives")
-    write_hour_archives(stored(bodies.unionByName(before), "archive_pieces"), staging)
-    written = archive_files(spark, staging).select("path", *HOUR_KEY, gunzip_whole(F.col("content")).cast("string").alias("content"))
-    report = stored(planned.join(written, HOUR_KEY).withColumn("target_key", target_key(*HOUR_KEY)), "appended_archives")
-    last = done.agg(F.max("batch")).first()[0]
-    write_batch(report.drop("content"), journal, 0 if last is None else last + 1)
-    move_into_place(spark, report, root)
-    return report.select(*HOUR_KEY, "new_files", "old_bytes", "content")
+    report = extend_archives(planned, bodies.unionByName(before), done, root)
+    return report.select(*HOUR_KEY, "new_files", "old_bytes", F.col("content").cast("string").alias("content"))
 
 
 def archive_append(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
