@@ -7,9 +7,10 @@ a site that uses it once stays.
 Why this scales: the counts are partial aggregates over line hashes. A page
 has a limited number of lines, so only about ``lines per page / ratio`` lines
 of a site can exceed the ratio - a site's boilerplate list does not grow with
-its number of pages, and pages look their site's list up in one join. Spark
-broadcasts that table only when its measured size is below the session's limit,
-and otherwise splits the rows of a large site.
+its number of pages, and pages look their site's list up in one join. The lists are
+stored first, so their size is known before any page moves: below the session's
+limit Spark broadcasts them and no text is shuffled; otherwise it splits the
+rows of a large site.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starling.sources.tables import stored
+
 INLINE = r"(?is)<(?:script\b.*?</script>|style\b.*?</style>|!--.*?-->|/?(?:a|b|i|u|em|strong|span|small|code)\b[^>]*>)"
 BREAKS = r"(?:<[^>]*>|\n)\s*"
 
@@ -63,6 +66,7 @@ def drop_site_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio
         .agg(F.collect_list("line").alias("__drop"))
         .withColumnRenamed("s", "__site")
     )
+    boilerplate = stored(boilerplate, "site_boilerplate")
 
     def kept(lines: Column) -> Column:
         return F.filter(lines, lambda x: ~F.array_contains(F.col("__drop"), F.xxhash64(F.btrim(x, F.lit(" \t\r")))))

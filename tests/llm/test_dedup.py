@@ -152,7 +152,9 @@ def test_small_sites_lose_their_boilerplate(spark):
     rows = [(i, "three", f"own {i}\nfooter") for i in range(3)] + [(10, "one", "own\nfooter"), (11, "one", "own\nfooter")]
     rows += [(20 + i, "thirty", f"own {i}\nfooter" if i < 3 else f"own {i}\n{'rare' if i < 6 else i}") for i in range(30)]
     docs = spark.createDataFrame(rows, "id long, site string, text string")
-    got = {r.id: r.text for r in lines.drop_site_boilerplate(docs, "site").collect()}
+    cleaned = lines.drop_site_boilerplate(docs, "site")
+    assert "Exchange hashpartitioning" not in cleaned._jdf.queryExecution().toString()  # texts are not shuffled
+    got = {r.id: r.text for r in cleaned.collect()}
     assert [got[i] for i in range(3)] == ["own 0", "own 1", "own 2"]
     assert got[10] == got[11] == "own\nfooter"  # copies of a single page
     assert got[20] == "own 0\nfooter" and got[24] == "own 4\nrare"  # on a tenth of the pages, not on more
