@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.operators import activity, approx, compaction, graph, handles, hashtags, landing, quality, replies, timeline, typed
+from starling.operators import activity, approx, compaction, coordination, graph, handles, hashtags, landing, quality, replies, timeline, typed
 from starling.plans import compaction_job, ingest
 from starling.sources import exports
 from starling.sources.landing import current_files_in_hours
@@ -394,6 +394,10 @@ def hashtag_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashtags.hashtag_trends(read_posts(spark, base_dir))
 
 
+def coordinated_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return coordination.coordinated_accounts(read_posts(spark, base_dir))
+
+
 def posts_typed_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the posts with typed columns in ``<out_dir>/posts``, replacing an earlier table."""
     path = f"{out_dir or work_dir(spark, 'posts_typed_table')}/posts"
