@@ -9,11 +9,12 @@ such an account does not serialise the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions import post_time
 from starling.operators.sequence import hot_keys, split_lag, split_latest, split_running_sum
+from starling.sources.tables import stored
 
 HISTORY_ORDER = ["created_at", "status_id", "screen_name"]
 
@@ -62,29 +63,34 @@ def frequent_renamers(posts: DataFrame) -> DataFrame:
     return out.select(changes["user_id"], "changes", "distinct_names", "first_change", "last_change")
 
 
-def screen_name_history(posts: DataFrame) -> DataFrame:
-    """Validity intervals of each user's handles (a type-2 dimension).
-
-    Uses rows with user, handle and created_at present. A run is a maximal
-    sequence of consecutive rows with the same handle; returning to an
-    earlier handle starts a new run. valid_to is the next run's valid_from.
-    """
-    base = posts.where(
+def _named(posts: DataFrame) -> DataFrame:
+    """The rows that count for a user's handle history."""
+    return posts.where(
         F.col("user_id").isNotNull() & F.col("screen_name").isNotNull() & F.col("created_at").isNotNull()
     ).select("user_id", "created_at", "status_id", "screen_name")
-    hot = hot_keys(base, "user_id")
-    marked = split_lag(base, "user_id", HISTORY_ORDER, ["screen_name"], hot=hot)
+
+
+def _name_runs(rows: DataFrame, key: str, order: list[str], posts: Column) -> DataFrame:
+    """Maximal sequences of consecutive rows with the same handle, numbered within each ``key``."""
+    hot = hot_keys(rows, key)
+    marked = split_lag(rows, key, order, ["screen_name"], hot=hot)
     marked = marked.withColumn(
         "starts", F.when(F.col("prev_screen_name").eqNullSafe(F.col("screen_name")), 0).otherwise(1)
     )
-    numbered = split_running_sum(marked, "user_id", HISTORY_ORDER, "starts", name="run_no", hot=hot)
-    runs = numbered.groupBy("user_id", "run_no").agg(
+    numbered = split_running_sum(marked, key, order, "starts", name="run_no", hot=hot)
+    return numbered.groupBy(key, "run_no").agg(
         F.first("screen_name").alias("screen_name"),
-        F.min_by("created_at", F.struct(*HISTORY_ORDER)).alias("valid_from"),
-        F.count(F.lit(1)).alias("posts"),
+        F.min_by("created_at", F.struct(*order)).alias("valid_from"),
+        F.sum(posts).alias("posts"),
     )
-    # The next run is run_no + 1 of the same user: an equi-join on unique
-    # (user, run) keys, so an account with very many runs is not one task.
+
+
+def _intervals(runs: DataFrame) -> DataFrame:
+    """Each run of a user with the start of the next one.
+
+    The next run is run_no + 1 of the same user: an equi-join on unique
+    (user, run) keys, so an account with very many runs is not one task.
+    """
     nxt = runs.select(
         F.col("user_id").alias("n_user"), (F.col("run_no") - 1).alias("n_prev"), F.col("valid_from").alias("valid_to")
     )
@@ -99,6 +105,42 @@ def screen_name_history(posts: DataFrame) -> DataFrame:
     )
 
 
+def screen_name_history(posts: DataFrame) -> DataFrame:
+    """Validity intervals of each user's handles (a type-2 dimension).
+
+    Uses rows with user, handle and created_at present. A run is a maximal
+    sequence of consecutive rows with the same handle; returning to an
+    earlier handle starts a new run. valid_to is the next run's valid_from.
+    """
+    return _intervals(_name_runs(_named(posts), "user_id", HISTORY_ORDER, F.lit(1)))
+
+
+def history_day(created_at: str = "created_at") -> Column:
+    """The first ten characters of created_at, filled up if there are fewer: days in the order of the history."""
+    return F.rpad(created_at, 10, "\0")
+
+
+def screen_name_days(posts: DataFrame) -> DataFrame:
+    """The handle history cut at the ends of days: a user's runs within each day, by their ``place`` in it.
+
+    A day's runs follow from that day's posts alone, so new posts change only
+    their own days. :func:`join_screen_name_days` puts the history together.
+    """
+    rows = _named(posts).withColumn("user_day", F.concat(history_day(), "user_id"))
+    runs = _name_runs(rows, "user_day", HISTORY_ORDER, F.lit(1))
+    return runs.select(
+        F.expr("substring(user_day, 11)").alias("user_id"), F.left("user_day", F.lit(10)).alias("day"),
+        F.col("run_no").alias("place"), "screen_name", "valid_from", "posts",
+    )
+
+
+def join_screen_name_days(days: DataFrame) -> DataFrame:
+    """:func:`screen_name_history` of the posts from which :func:`screen_name_days` made ``days``."""
+    rows = days.withColumnRenamed("valid_from", "created_at")
+    # Stored, as each run is also looked up as the next one of another.
+    return _intervals(stored(_name_runs(rows, "user_id", ["day", "place"], F.col("posts")), "name_runs"))
+
+
 def current_screen_names(posts: DataFrame) -> DataFrame:
     """Each user's latest known handle, when it was last seen and names used."""
     base = posts.where(F.col("user_id").isNotNull() & F.col("screen_name").isNotNull())

@@ -97,3 +97,17 @@ def test_a_merge_into_daily_activity_reads_only_its_own_day(spark, scratch):
         part.write_bytes(b"damaged for this test")
     store.merge(_file(spark, "2022-11-02", ("2", "u", "2022-11-02T10:00:00Z", "ada")))
     assert {(r.tweet_date, r.num_tweets) for r in store.read().collect()} == {("2022-11-01", 1), ("2022-11-02", 1)}
+
+
+def test_a_merge_into_the_handle_dimension_leaves_other_days_alone(spark, scratch):
+    dim = HandleDimension(spark, scratch)
+    intervals = lambda: sorted((r.screen_name, r.valid_from[:10], r.valid_to and r.valid_to[:10], r.posts) for r in dim.read().collect())
+    dim.merge(_file(spark, "2022-11-01", ("1", "u", "2022-11-01T10:00:00Z", "ada")))
+    first = set(Path(dim.table).rglob("*.parquet"))
+    dim.merge(_file(spark, "2022-11-03", ("3", "u", "2022-11-03T10:00:00Z", "ada"), ("4", "u", "2022-11-05T10:00:00Z", "eve")))
+    assert first and all(f.exists() for f in first)
+    assert intervals() == [("ada", "2022-11-01", "2022-11-05", 2), ("eve", "2022-11-05", None, 1)]
+    dim.merge(_file(spark, "2022-11-02", ("2", "u", "2022-11-02T10:00:00Z", "bob")))  # late: splits the first interval
+    assert intervals() == [("ada", "2022-11-01", "2022-11-02", 1), ("ada", "2022-11-03", "2022-11-05", 1), ("bob", "2022-11-02", "2022-11-03", 1), ("eve", "2022-11-05", None, 1)]
+    dim.merge(_file(spark, "2022-11-03", ("3", "u", "2022-11-03T10:00:00Z", "ada")))  # sent again without its last post
+    assert intervals() == [("ada", "2022-11-01", "2022-11-02", 1), ("ada", "2022-11-03", None, 1), ("bob", "2022-11-02", "2022-11-03", 1)]
