@@ -147,5 +147,6 @@ def read_split_csv(spark: SparkSession, paths: str | list[str], columns: list[st
     records = found.where("piece IS NULL").unionByName(texts.mapInArrow(parse_pieces, RECORDS)).select("file", "block", "place", "fields")
     first = (F.col("block") == 0) & (F.col("place") == 0)
     headers = records.where(first).select("file", F.col("fields").alias("header"))
-    named = records.where(~first).join(headers, "file")
+    # One row for each file; joined by shuffle, all records of a large file would meet in one task.
+    named = records.where(~first).join(F.broadcast(headers), "file")
     return named.select(*[F.get("fields", F.nullif(F.array_position("header", c), F.lit(0)).cast("int") - 1).alias(c) for c in columns], "file")

@@ -31,3 +31,16 @@ def test_blocks_give_the_rows_of_a_plain_reader(spark, scratch):
             spark.conf.set(k, v)
     got = [(r.id, r.text, r.more, next(n for n in ("one.csv", "two", "three") if n in r.file)) for r in rows]
     assert sorted(got, key=str) == sorted([(*w[:3], {"two, 2.CSV": "two", "sub/three.csv": "three"}.get(w[3], w[3])) for w in want], key=str)
+
+
+def test_records_of_a_file_are_not_gathered_to_meet_its_header(spark, scratch):
+    Path(scratch, "one.csv").write_text('id\n"1"\n"2"\n')
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "-1")  # as if the files were large
+        rows = read_split_csv(spark, scratch, ["id"])
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in rows.collect()) == ["1", "2"]
+    finally:
+        spark.conf.set(limit, before)
