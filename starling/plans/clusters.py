@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starling.functions import post_time
 from starling.operators import handles
-from starling.sources.tables import read_posts
+from starling.sources.tables import read_posts, stored
 
 FEATURES = ["log_posts", "clients", "active_hours", "burst_rate", "reply_rate", "quote_rate", "rename_rate"]
 
@@ -76,4 +76,5 @@ def cluster_users(features: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 
 def user_activity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users clustered by posting behaviour (volume, clients, hours, bursts, replies, renames)."""
-    return cluster_users(user_features(read_posts(spark, base_dir)))
+    # Stored, as scaling, clustering and counting each go through the features.
+    return cluster_users(stored(user_features(read_posts(spark, base_dir)), "user_features"))

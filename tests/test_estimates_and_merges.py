@@ -9,6 +9,7 @@ import pytest
 from oracle import data_dir, diff, spark_rows
 from starling.operators import activity, approx, handles, hashtags, quality
 from starling.operators.replies import delay_seconds, reply_pairs
+from starling.plans.clusters import user_activity_clusters
 from starling.plans.merges import ActivityStore, HandleDimension
 from starling.sources.tables import read_posts
 
@@ -111,3 +112,8 @@ def test_a_merge_into_the_handle_dimension_leaves_other_days_alone(spark, scratc
     assert intervals() == [("ada", "2022-11-01", "2022-11-02", 1), ("ada", "2022-11-03", "2022-11-05", 1), ("bob", "2022-11-02", "2022-11-03", 1), ("eve", "2022-11-05", None, 1)]
     dim.merge(_file(spark, "2022-11-03", ("3", "u", "2022-11-03T10:00:00Z", "ada")))  # sent again without its last post
     assert intervals() == [("ada", "2022-11-01", "2022-11-02", 1), ("ada", "2022-11-03", None, 1), ("bob", "2022-11-02", "2022-11-03", 1)]
+
+
+def test_clusters_compute_the_features_once(spark):
+    result = user_activity_clusters(spark, data_dir("sf0.001"))
+    assert result.inputFiles() and not any("posts.parquet" in f for f in result.inputFiles())
